@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
-from tessera.session import run_dir, write_lines, write_table
+from tessera.session import complete_children, latest_attempt, run_dir, write_lines, write_once
 from tessera.sources.tables import load
 
 
@@ -126,32 +126,19 @@ def rating_quality_report_job(spark, data_dir) -> DataFrame:
 def latest_ratings_job(spark, data_dir, table_dir=None) -> DataFrame:
     """Merge the rating events into the current-rating table kept under ``table_dir``.
 
-    The table is versioned: each run reads the newest version ``v=<n>`` (if any), upserts the
-    events by (user_id, movie_id) and writes ``v=<n+1>``, which it returns.
+    The table is versioned: each run reads the newest finished version ``v=<n>-<attempt>`` (if
+    any), upserts the events by (user_id, movie_id) and writes version n+1, which it returns.
+    Older versions stay in place for readers still using them.
     """
     (ratings,) = _t(spark, data_dir, "movie_ratings")
     base = table_dir or run_dir(spark, "latest_ratings")
-    version, current = _newest_version(spark, base)
+    done = complete_children(spark, base, "v=")
+    version = max((int(n[2:].split("-")[0]) for n in done), default=0)
     updates = r.latest_events(ratings)
-    merged = updates if current is None else r.upsert_latest(current, updates)
-    return write_table(merged, f"{base}/v={version + 1}")
-
-
-def _newest_version(spark: SparkSession, base: str):
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return -1, None
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    if not done:
-        return -1, None
-    v = max(done)
-    return v, spark.read.parquet(f"{base}/v={v}")
+    if version:
+        current = latest_attempt(spark, base, f"v={version:06d}")
+        updates = r.upsert_latest(current, updates)
+    return write_once(updates, base, f"v={version + 1:06d}")
 
 
 def approx_distinct_raters_per_movie_job(spark, data_dir) -> DataFrame:

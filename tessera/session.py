@@ -87,3 +87,45 @@ def write_lines(df: DataFrame, path: str, single_file: bool = False, order_by: l
             out = out.sortWithinPartitions(*order_by)
     out.select(out.columns[0]).write.mode("errorifexists").text(path)
     return df.sparkSession.read.schema("line string").text(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder that a Spark write finished (it holds ``_SUCCESS``)."""
+    jvm, p, fs = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the finished sub-folders of ``path`` whose name starts with ``prefix``, sorted."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
+def write_once(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write ``df`` to a new attempt folder ``base/name-<id>`` and return it read back.
+
+    Attempts never overwrite one another: an interrupted attempt is left without ``_SUCCESS`` and
+    ignored by ``latest_attempt``.
+    """
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def latest_attempt(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """A finished attempt of ``base/name`` written by ``write_once``, or None."""
+    done = complete_children(spark, base, f"{name}-")
+    return spark.read.parquet(f"{base.rstrip('/')}/{done[-1]}") if done else None
