@@ -169,3 +169,22 @@ APPROX_TOP_MOVIES_SQL = """
 WITH c AS (SELECT movie_id, count(*) AS approx_count FROM movie_ratings GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY approx_count DESC, movie_id) AS INTEGER) AS rank, movie_id, approx_count
 FROM c ORDER BY approx_count DESC, movie_id LIMIT 20"""
+
+STREAMING_RATING_QUARANTINE_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+  CASE WHEN rating IS NULL THEN 'rating_null' WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range'
+       ELSE 'rated_at_null' END AS reason
+FROM movie_ratings WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5 OR rated_at IS NULL"""
+
+STREAMING_MOVIE_AVERAGES_SQL = """
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM movie_ratings
+WHERE rating BETWEEN 1 AND 5 GROUP BY 1"""
+
+APPROX_RATING_MEDIAN_BY_GENRE_SQL = f"""
+WITH {GENRE_PAIRS_CTE}, {VALID_CTE},
+h AS (SELECT mg.genre, v.rating, count(*) AS c FROM v JOIN mg USING (movie_id) GROUP BY 1, 2),
+cum AS (SELECT genre, rating, sum(c) OVER (PARTITION BY genre ORDER BY rating) AS cs,
+               sum(c) OVER (PARTITION BY genre) AS total FROM h)
+SELECT genre, CAST(min(rating) FILTER (WHERE cs >= 0.5 * total) AS INTEGER) AS median,
+  CAST(min(rating) FILTER (WHERE cs >= 0.9 * total) AS INTEGER) AS p90
+FROM cum GROUP BY genre"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,6 +29,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places: int):
+    if isinstance(v, datetime.datetime):
+        return v.timestamp()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
