@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import id_set, rejected_tokens
+from tessera.operators.relational import positions_within
+from tessera.session import shared_dir
 
 
 def friend_sets(lists: DataFrame, user_col: str = "user_id", text_col: str = "friends") -> DataFrame:
@@ -174,7 +176,8 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
     * Members met only through heavy lists score by signature alone, so within one signature the
       best are the lowest ids. For each (target, signature) the job takes the first k ids of that
       signature plus as many as the target must skip (itself, its friends, its light candidates),
-      via an equi-join on (signature, position) rather than a range join.
+      via an equi-join on (signature, position) rather than a range join. Positions inside a
+      signature are computed without sorting a whole signature group in one task.
     """
     light = sets.where(F.size("friends") <= heavy_list_size)
     heavy = sets.where(F.size("friends") > heavy_list_size).select(F.col("user_id").alias("lister_id"), "friends")
@@ -187,15 +190,22 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
         .groupBy("member")
         .agg(F.array_sort(F.collect_list("lister_id")).alias("sig"))
     )
-    # Light co-listing counts, partial-aggregated before the shuffle.
-    light_pairs = (
-        light.select("friends", F.explode("friends").alias("user_id"))
-        .select("user_id", F.explode("friends").alias("candidate_id"))
-        .where(F.col("user_id") != F.col("candidate_id"))
-        .groupBy("user_id", "candidate_id")
+    # Light co-listing counts: each unordered pair is counted once (partial-aggregated before the
+    # shuffle), then mirrored; the table is checkpointed because three branches read it.
+    half = (
+        light.select("friends", F.explode("friends").alias("a"))
+        .select("a", F.explode("friends").alias("b"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("light_count"))
+    )
+    light_pairs = (
+        half.select(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), "light_count")
+        .unionByName(half.select(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), "light_count"))
         .join(targets, "user_id", "left_semi")
     )
+    shared_dir(sets.sparkSession)
+    light_pairs = light_pairs.checkpoint()
     sig_t = sig.select(F.col("member").alias("user_id"), F.col("sig").alias("sig_t"))
     sig_c = sig.select(F.col("member").alias("candidate_id"), F.col("sig").alias("sig_c"))
     not_friend = edges.select("user_id", F.col("friend_id").alias("candidate_id"))
@@ -214,10 +224,7 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
     )
 
     # Members ranked by id inside each signature.
-    ranked = sig.select(
-        F.col("sig"), F.col("member").alias("candidate_id"),
-        F.row_number().over(Window.partitionBy("sig").orderBy("member")).alias("pos"),
-    )
+    ranked = positions_within(sig.select("sig", F.col("member").alias("candidate_id")), "sig", "candidate_id")
     # Ids each target must skip, attributed to the candidate's signature (an upper bound suffices).
     skip = (
         light_pairs.select("user_id", "candidate_id")
