@@ -128,6 +128,8 @@ def mutual_friend_counts(sets: DataFrame) -> DataFrame:
     the sum over edges of the smaller degree. Edges without overlap (or whose friend has no list)
     get 0.
     """
+    shared_dir(sets.sparkSession)
+    sets = sets.select("user_id", "friends").checkpoint()
     edges = friend_edges(sets)
     deg = sets.select(F.col("user_id").alias("friend_id"), F.size("friends").alias("deg_f"))
     own_deg = sets.select("user_id", F.size("friends").alias("deg_u"), "friends")
@@ -179,6 +181,9 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
       via an equi-join on (signature, position) rather than a range join. Positions inside a
       signature are computed without sorting a whole signature group in one task.
     """
+    # Six branches read the sets; materialize them once in the shared checkpoint folder.
+    shared_dir(sets.sparkSession)
+    sets = sets.select("user_id", "friends").checkpoint()
     light = sets.where(F.size("friends") <= heavy_list_size)
     heavy = sets.where(F.size("friends") > heavy_list_size).select(F.col("user_id").alias("lister_id"), "friends")
     targets = sets.select("user_id")
@@ -204,7 +209,6 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
         .unionByName(half.select(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), "light_count"))
         .join(targets, "user_id", "left_semi")
     )
-    shared_dir(sets.sparkSession)
     light_pairs = light_pairs.checkpoint()
     sig_t = sig.select(F.col("member").alias("user_id"), F.col("sig").alias("sig_t"))
     sig_c = sig.select(F.col("member").alias("candidate_id"), F.col("sig").alias("sig_c"))

@@ -17,7 +17,8 @@ DEFAULT_TARGETS = (1, 2, 3, 11, 36, 50, 51, 75, 100, 101)
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.friend_sets(load(spark, data_dir, "friend_lists"))
+    # Friend lists are long texts to parse, so their scan is spread over all cores.
+    return g.friend_sets(load(spark, data_dir, "friend_lists", spread=True))
 
 
 def friend_edges_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def unreciprocated_friendships_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def dangling_friend_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges whose friend has no list, no profile, or neither."""
-    lists = load(spark, data_dir, "friend_lists")
+    lists = load(spark, data_dir, "friend_lists", spread=True)
     return g.dangling_references(g.friend_edges(g.friend_sets(lists)), lists, load(spark, data_dir, "profiles"))
 
 

@@ -19,6 +19,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` of ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    A Parquet row group is read by one task. With ``spread``, a scan that has fewer partitions
+    than the session's default parallelism has its rows spread round-robin over that many
+    partitions, for tables whose rows carry heavy per-row work (long text to parse). Large inputs
+    already have many splits and are left alone. Filters and column pruning still apply at the
+    scan, below the spreading step.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+    return df
