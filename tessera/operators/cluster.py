@@ -66,3 +66,24 @@ def cluster_members(assigned: DataFrame, items: DataFrame, per_cluster: int = 5,
     w = Window.partitionBy("cluster").orderBy(key)
     firsts = assigned.select("cluster", key).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_cluster)
     return firsts.join(items, key, "left").select("cluster", F.col("rank").cast("int"), key, "title", "genres")
+
+
+def report_lines(members: DataFrame) -> DataFrame:
+    """Text report of ``cluster_members`` rows: ``Cluster<i>`` and then one tab-indented
+    ``id,title,genres`` line per member. ``cluster, rank, line`` with rank 0 for the header."""
+    body = members.select(
+        "cluster",
+        "rank",
+        F.concat(
+            F.lit("\t"),
+            F.col("movie_id").cast("string"),
+            F.lit(","),
+            F.coalesce("title", F.lit("")),
+            F.lit(","),
+            F.coalesce("genres", F.lit("")),
+        ).alias("line"),
+    )
+    heads = members.select("cluster").distinct().select(
+        "cluster", F.lit(0).alias("rank"), F.concat(F.lit("Cluster"), F.col("cluster").cast("string")).alias("line")
+    )
+    return heads.unionByName(body)

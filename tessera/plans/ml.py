@@ -102,6 +102,16 @@ def cluster_report_job(spark: SparkSession, data_dir: str, k_clusters: int = 10,
     return k.cluster_members(assigned, load(spark, data_dir, "movies"), per_cluster)
 
 
+def cluster_report_lines_job(spark: SparkSession, data_dir: str, k_clusters: int = 10, per_cluster: int = 5, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """The cluster report as text: a ``Cluster<i>`` header per cluster followed by its members'
+    ``id,title,genres`` lines, written as one ordered file (at most k x (per_cluster + 1) lines).
+    Returns ``cluster, rank, line``."""
+    out = out_dir or run_dir(spark, "cluster_report_lines")
+    lines = k.report_lines(cluster_report_job(spark, data_dir, k_clusters, per_cluster, seed))
+    lines.repartition(1).sortWithinPartitions("cluster", "rank").select("line").write.text(f"{out}/report")
+    return lines
+
+
 # ---- rating factorization ------------------------------------------------------------------------
 
 

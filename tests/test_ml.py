@@ -126,3 +126,14 @@ def test_bayes_evaluation_empty_test_gives_null(spark):
     empty = spark.createDataFrame([], "sample_id bigint, label int, predicted int")
     row = c.accuracy(empty).collect()[0]
     assert (row.n_test, row.n_correct, row.accuracy) == (0, 0, None)
+
+
+def test_cluster_report_lines(spark, sf01, tmp_path):
+    out = str(tmp_path / "rep")
+    lines = ml.cluster_report_lines_job(spark, sf01, out_dir=out).collect()
+    heads = [r for r in lines if r.rank == 0]
+    members = [r for r in lines if r.rank > 0]
+    assert 1 <= len(heads) <= 10 and all(r.line == f"Cluster{r.cluster}" for r in heads)
+    assert all(r.line.startswith("\t") and 1 <= r.rank <= 5 for r in members)
+    text = [r.value for r in spark.read.text(f"{out}/report").collect()]
+    assert text[0].startswith("Cluster") and len(text) == len(lines)
