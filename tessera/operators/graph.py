@@ -35,12 +35,14 @@ def friend_sets(lists: DataFrame, user_col: str = "user_id", text_col: str = "fr
     )
 
 
-def friend_edges(sets: DataFrame) -> DataFrame:
-    """One row per (user_id, friend_id) of a friend set table.
+def friend_edges(sets: DataFrame, reverse: bool = False) -> DataFrame:
+    """One row per (user_id, friend_id) of a friend set table; with ``reverse`` the rows are
+    keyed by the friend instead: ``friend_id, user_id``.
 
     Sets are already distinct and member ids are unique in the lists, so no shuffle is needed.
     """
-    return sets.select("user_id", F.explode("friends").alias("friend_id"))
+    edges = sets.select("user_id", F.explode("friends").alias("friend_id"))
+    return edges.select("friend_id", "user_id") if reverse else edges
 
 
 def _target_array(targets: Iterable[int]):

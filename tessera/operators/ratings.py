@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import enumerate_list, name_list
+from tessera.operators.relational import cogroup
+from tessera.sources.export import tuple_lines
 
 def _valid() -> F.Column:
     """Stars 1 to 5."""
@@ -385,43 +387,18 @@ def movie_rating_groups(movies: DataFrame, ratings: DataFrame, n: int = 5) -> Da
         movies.select("movie_id").unionByName(ratings.select("movie_id")).distinct().orderBy("movie_id").limit(n)
     )
     kb = F.broadcast(keys)
-    mb = (
-        movies.join(kb, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in MOVIE_FIELDS]))).alias("movies"))
-    )
-    rb = (
-        ratings.join(kb, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in RATING_FIELDS]))).alias("ratings"))
-    )
-    m_type = "array<struct<movie_id:bigint,title:string,genres:string>>"
-    r_type = "array<struct<user_id:bigint,movie_id:bigint,rating:int,rated_at:bigint>>"
-    return keys.join(mb, "movie_id", "left").join(rb, "movie_id", "left").select(
+    return cogroup(
+        movies.join(kb, "movie_id", "left_semi").select(*MOVIE_FIELDS),
+        ratings.join(kb, "movie_id", "left_semi").select(*RATING_FIELDS),
         "movie_id",
-        F.coalesce("movies", F.array().cast(m_type)).alias("movies"),
-        F.coalesce("ratings", F.array().cast(r_type)).alias("ratings"),
+        "movies",
+        "ratings",
     )
 
 
-def tuple_text(fields: list) -> F.Column:
-    """``(a,b,...)`` with null fields written as empty text."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[F.coalesce(f.cast("string"), F.lit("")) for f in fields]), F.lit(")"))
-
-
-def bag_text(bag: str, names: tuple[str, ...]) -> F.Column:
-    """``{(..),(..)}`` of an array of structs, in array order; an empty bag is ``{}``."""
-    return F.concat(F.lit("{"), F.array_join(F.transform(F.col(bag), lambda t: tuple_text([t[n] for n in names])), ","), F.lit("}"))
-
-
 def rating_group_lines(groups: DataFrame) -> DataFrame:
     """Tuple-syntax text of ``movie_rating_groups`` rows: ``(key,{movies},{ratings})``."""
-    return groups.select(
-        F.concat(
-            F.lit("("), F.col("movie_id").cast("string"), F.lit(","),
-            bag_text("movies", MOVIE_FIELDS), F.lit(","), bag_text("ratings", RATING_FIELDS), F.lit(")"),
-        ).alias("line")
-    )
+    return tuple_lines(groups.select("movie_id", "movies", "ratings"))
 
 
 def movie_rating_cogroup(movies: DataFrame, ratings: DataFrame) -> DataFrame:

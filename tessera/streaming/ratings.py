@@ -134,8 +134,10 @@ def run_daily_counts(
 ) -> None:
     """Daily rating counts per movie by event time, appended once each day closes.
 
-    The watermark trails the newest ``rated_at`` by ``lateness``; rows older than the watermark
-    when they arrive are dropped, and a day is written when the watermark passes its end.
+    The watermark trails the newest ``rated_at`` seen by ``lateness``, and a day is written once
+    the watermark passes its end. Rows older than the watermark are dropped; Spark judges lateness
+    against the watermark as of the previous micro-batch, so a row is dropped once the watermark
+    has been past it for a whole batch.
     """
     events = rating_stream(spark, source_dir, file_glob, max_files_per_trigger).where(F.col("rated_at").isNotNull())
     events = events.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)

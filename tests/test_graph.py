@@ -163,3 +163,9 @@ def test_unreciprocated_and_degrees(spark):
     assert sorted(tuple(r) for r in g.unreciprocated(g.friend_edges(lopsided)).collect()) == [(1, 3)]
     degrees = {r.degree: r.n_members for r in g.degree_distribution(sets).collect()}
     assert degrees == {3: 3, 2: 2, 1: 3, 0: 1}
+
+
+def test_reverse_edges_are_keyed_by_friend(spark):
+    edges = g.friend_edges(hand_sets(spark), reverse=True)
+    assert edges.columns == ["friend_id", "user_id"]
+    assert sorted(r.user_id for r in edges.where("friend_id = 4").collect()) == [1, 6]

@@ -137,3 +137,24 @@ def test_cluster_report_lines(spark, sf01, tmp_path):
     assert all(r.line.startswith("\t") and 1 <= r.rank <= 5 for r in members)
     text = [r.value for r in spark.read.text(f"{out}/report").collect()]
     assert text[0].startswith("Cluster") and len(text) == len(lines)
+
+
+def test_train_test_split_both_ways(spark, sf01):
+    df = load(spark, sf01, "specimens")
+    train, test = c.train_test_split(df, (0.6, 0.4), seed=11, key="sample_id")
+    ids_train = {r.sample_id for r in train.collect()}
+    ids_test = {r.sample_id for r in test.collect()}
+    assert not ids_train & ids_test and len(ids_train | ids_test) == df.count()
+    keyed = {r.sample_id for r in ml.specimen_split_job(spark, sf01).where("is_train").collect()}
+    assert ids_train == keyed
+    r_train, r_test = c.train_test_split(df, (0.6, 0.4), seed=3)
+    assert r_train.count() + r_test.count() == df.count()
+
+
+def test_constant_start_matches_closed_form(spark, sf001, tmp_path):
+    ratings = ml._valid(spark, sf001)
+    users, movies = als.fit_als(spark, ratings, str(tmp_path / "c"), iterations=1, init="constant")
+    cu, cm = als.constant_start_iteration(ratings)
+    want = {r.movie_id: r.value for r in cm.collect()}
+    for r in movies.collect():
+        assert np.allclose(r.factors, [want[r.movie_id]] * 5, rtol=1e-9)

@@ -1,6 +1,7 @@
 """Streaming jobs over a folder that receives rating files between runs."""
 
 import datetime
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,11 @@ def drop_file(folder, name, rows):
             "rated_at": pa.array(cols[3], pa.int64()),
         }
     )
-    pq.write_table(table, str(folder / f"{name}.parquet"))
+    path = folder / f"{name}.parquet"
+    pq.write_table(table, str(path))
+    # The file source takes files in modification-time order; make the arrival order explicit.
+    stamp = 1_700_000_000 + len(list(folder.iterdir())) * 10
+    os.utime(path, (stamp, stamp))
 
 
 BATCHES = [
@@ -72,10 +77,12 @@ def test_daily_counts_drop_late_rows(spark, tmp_path):
     src.mkdir()
     out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     drop_file(src, "a", [(1, 1, 4, T0 + 10 * DAY), (2, 1, 4, T0 + 10 * DAY + 5), (3, 2, 4, T0 + 20 * DAY)])
-    drop_file(src, "b", [(4, 1, 4, T0)])  # ten days late once the watermark has passed
-    drop_file(src, "c", [(5, 3, 4, T0 + 30 * DAY)])
+    drop_file(src, "b", [(4, 2, 4, T0 + 21 * DAY)])
+    # Arrives after the watermark (trailing the newest event by two days) has passed it.
+    drop_file(src, "c", [(5, 1, 4, T0 + DAY)])
+    drop_file(src, "d", [(6, 3, 4, T0 + 30 * DAY)])
     st.run_daily_counts(spark, str(src), out, ckpt, lateness="2 days", max_files_per_trigger=1)
     got = sorted((r.day.toordinal(), r.movie_id, r.n_ratings) for r in spark.read.parquet(out).collect())
     d0 = datetime.datetime.fromtimestamp(T0, datetime.timezone.utc).date().toordinal()
-    assert (d0, 1, 1) not in got
+    assert (d0 + 1, 1, 1) not in got
     assert (d0 + 10, 1, 2) in got and (d0 + 20, 2, 1) in got
