@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import half_up_text
+from tessera.functions import birth_date_problem, half_up_text
 from tessera.operators import graph as g
 from tessera.operators import profiles as p
 from tessera.session import run_dir, write_lines, write_table
@@ -144,8 +144,6 @@ def invalid_birth_dates_job(spark: SparkSession, data_dir: str, out_dir: str | N
     Writes ``clean`` (profiles with a usable date) and ``rejected`` (the rest) and returns the
     distinct (user_id, dob, reason) rows of the rejected ones.
     """
-    from tessera.functions import birth_date_problem
-
     out = out_dir or run_dir(spark, "invalid_birth_dates")
     profiles = load(spark, data_dir, "profiles").withColumn("reason", birth_date_problem("dob"))
     profiles.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
