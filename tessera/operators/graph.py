@@ -198,7 +198,9 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
         .agg(F.array_sort(F.collect_list("lister_id")).alias("sig"))
     )
     # Light co-listing counts: each unordered pair is counted once (partial-aggregated before the
-    # shuffle), then mirrored; the table is checkpointed because three branches read it.
+    # shuffle), then mirrored, restricted to targets and stripped of direct friends; the table is
+    # checkpointed because several branches read it.
+    not_friend = edges.select("user_id", F.col("friend_id").alias("candidate_id"))
     half = (
         light.select("friends", F.explode("friends").alias("a"))
         .select("a", F.explode("friends").alias("b"))
@@ -210,14 +212,13 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
         half.select(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), "light_count")
         .unionByName(half.select(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), "light_count"))
         .join(targets, "user_id", "left_semi")
+        .join(not_friend, ["user_id", "candidate_id"], "left_anti")
+        .checkpoint()
     )
-    light_pairs = light_pairs.checkpoint()
     sig_t = sig.select(F.col("member").alias("user_id"), F.col("sig").alias("sig_t"))
     sig_c = sig.select(F.col("member").alias("candidate_id"), F.col("sig").alias("sig_c"))
-    not_friend = edges.select("user_id", F.col("friend_id").alias("candidate_id"))
     light_scored = (
-        light_pairs.join(not_friend, ["user_id", "candidate_id"], "left_anti")
-        .join(sig_t, "user_id", "left")
+        light_pairs.join(sig_t, "user_id", "left")
         .join(sig_c, "candidate_id", "left")
         .select(
             "user_id",
@@ -226,14 +227,17 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
                 F.col("light_count")
                 + F.coalesce(F.size(F.array_intersect("sig_t", "sig_c")), F.lit(0))
             ).alias("mutual_count"),
+            "sig_c",
         )
     )
+    # Only light candidates inside some heavy list can meet the heavy-only branch.
+    light_in_heavy = light_scored.where(F.col("sig_c").isNotNull())
 
     # Members ranked by id inside each signature.
     ranked = positions_within(sig.select("sig", F.col("member").alias("candidate_id")), "sig", "candidate_id")
     # Ids each target must skip, attributed to the candidate's signature (an upper bound suffices).
     skip = (
-        light_pairs.select("user_id", "candidate_id")
+        light_in_heavy.select("user_id", "candidate_id")
         .unionByName(not_friend)
         .unionByName(targets.select("user_id", F.col("user_id").alias("candidate_id")))
         .join(sig_c, "candidate_id")
@@ -256,12 +260,12 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
     heavy_only = (
         sig_pairs.select("user_id", "sig", "score", F.explode(F.sequence(F.lit(1), F.col("need").cast("int"))).alias("pos"))
         .join(ranked, ["sig", "pos"])
-        .join(light_pairs.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti")
+        .join(light_in_heavy.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti")
         .join(not_friend, ["user_id", "candidate_id"], "left_anti")
         .where(F.col("user_id") != F.col("candidate_id"))
         .select("user_id", "candidate_id", F.col("score").alias("mutual_count"))
     )
-    scored = light_scored.unionByName(heavy_only)
+    scored = light_scored.drop("sig_c").unionByName(heavy_only)
     w = Window.partitionBy("user_id").orderBy(F.desc("mutual_count"), F.asc("candidate_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w))
