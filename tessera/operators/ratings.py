@@ -415,3 +415,25 @@ def movie_rating_cogroup(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.coalesce("n_movie_rows", F.lit(0)).cast("bigint").alias("n_movie_rows"),
         F.coalesce("n_rating_rows", F.lit(0)).cast("bigint").alias("n_rating_rows"),
     )
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """How many valid ratings of each star value every movie has: ``movie_id, rating, n``."""
+    return valid_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+
+
+def rater_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each rater's taste by genre over valid ratings: ``user_id, genre, n_ratings, avg_rating``.
+
+    Ratings shrink to one row per (rater, movie) before the join to the small genre table, and a
+    movie counts in each of its genres.
+    """
+    per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    return (
+        per_pair.join(movie_genres(movies), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
+        .select("user_id", "genre", F.col("n_ratings").cast("bigint"), "avg_rating")
+    )

@@ -157,3 +157,15 @@ def approx_rating_median_by_genre_job(spark, data_dir) -> DataFrame:
     """Median and 90th percentile of stars per genre."""
     movies, ratings = _t(spark, data_dir, "movies", "movie_ratings")
     return r.genre_rating_quantiles(movies, ratings)
+
+
+def rating_histogram_by_movie_job(spark, data_dir) -> DataFrame:
+    """Count of each star value per movie over valid ratings."""
+    (ratings,) = _t(spark, data_dir, "movie_ratings")
+    return r.rating_histogram(ratings)
+
+
+def rater_genre_affinity_job(spark, data_dir) -> DataFrame:
+    """Per rater and genre: valid ratings and mean stars."""
+    movies, ratings = _t(spark, data_dir, "movies", "movie_ratings")
+    return r.rater_genre_affinity(movies, ratings)

@@ -188,3 +188,12 @@ cum AS (SELECT genre, rating, sum(c) OVER (PARTITION BY genre ORDER BY rating) A
 SELECT genre, CAST(min(rating) FILTER (WHERE cs >= 0.5 * total) AS INTEGER) AS median,
   CAST(min(rating) FILTER (WHERE cs >= 0.9 * total) AS INTEGER) AS p90
 FROM cum GROUP BY genre"""
+
+RATING_HISTOGRAM_BY_MOVIE_SQL = f"""
+WITH {VALID_CTE}
+SELECT movie_id, rating, count(*) AS n FROM v GROUP BY 1, 2"""
+
+RATER_GENRE_AFFINITY_SQL = f"""
+WITH {GENRE_PAIRS_CTE}, {VALID_CTE}
+SELECT v.user_id, mg.genre, count(*) AS n_ratings, avg(v.rating) AS avg_rating
+FROM v JOIN mg USING (movie_id) GROUP BY 1, 2"""

@@ -33,6 +33,8 @@ PAIRS = [
     (ratings.rating_quality_report_job, ratings_sql.RATING_QUALITY_REPORT_SQL),
     (ratings.latest_ratings_job, ratings_sql.LATEST_RATINGS_SQL),
     (ratings.approx_rating_median_by_genre_job, ratings_sql.APPROX_RATING_MEDIAN_BY_GENRE_SQL),
+    (ratings.rating_histogram_by_movie_job, ratings_sql.RATING_HISTOGRAM_BY_MOVIE_SQL),
+    (ratings.rater_genre_affinity_job, ratings_sql.RATER_GENRE_AFFINITY_SQL),
     (ml.bayes_predictions_job, ml_sql.BAYES_PREDICTIONS_SQL),
     (ml.nearest_centre_job, ml_sql.NEAREST_CENTRE_SQL),
     (ml.als_constant_start_iteration_job, ml_sql.ALS_CONSTANT_START_ITERATION_SQL),
