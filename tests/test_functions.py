@@ -49,6 +49,7 @@ def test_java_trim_strips_control_characters(spark):
 
 
 def test_id_set_and_rejects(spark):
+    # Deliberately corrupted friend lists, made up for the test.
     df = spark.createDataFrame(
         [(3, " 1, 2,,x,3,3,-4, 99999999999999999999,+5, 7 "), (4, ""), (5, None), (6, ",,")],
         "user_id bigint, friends string",

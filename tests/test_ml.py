@@ -158,3 +158,46 @@ def test_constant_start_matches_closed_form(spark, sf001, tmp_path):
     want = {r.movie_id: r.value for r in cm.collect()}
     for r in movies.collect():
         assert np.allclose(r.factors, [want[r.movie_id]] * 5, rtol=1e-9)
+
+
+def test_item_half_step_matches_numpy(spark, sf01):
+    got = {r.movie_id: np.array(r.factors) for r in ml.als_item_half_step_job(spark, sf01).collect()}
+    per = {}
+    for r in ml._valid(spark, sf01).collect():
+        x = np.array([0.1 + ((r.user_id * 37 + j * 13) % 89) / 89 for j in range(5)])
+        g, b = per.setdefault(r.movie_id, (np.zeros((5, 5)), np.zeros(5)))
+        g += np.outer(x, x)
+        b += r.rating * x
+    assert set(per) == set(got)
+    for m, (g, b) in per.items():
+        assert np.allclose(np.linalg.solve(g + np.eye(5), b), got[m], rtol=1e-9, atol=1e-12)
+
+
+def test_cluster_report_lists_lowest_ids_per_cluster(spark, sf01):
+    report = ml.cluster_report_job(spark, sf01).collect()
+    titles = {r.movie_id: r.title for r in load(spark, sf01, "movies").collect()}
+    by_cluster = {}
+    for r in report:
+        by_cluster.setdefault(r.cluster, []).append(r)
+        assert r.title == titles.get(r.movie_id)
+    for rows in by_cluster.values():
+        rows.sort(key=lambda r: r.rank)
+        assert 1 <= len(rows) <= 5
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        assert [r.movie_id for r in rows] == sorted(r.movie_id for r in rows)
+
+
+def test_predictions_are_dot_products_of_the_model(spark, sf001, tmp_path):
+    state = str(tmp_path / "als")
+    preds = ml.predict_ratings_job(spark, sf001, iterations=3, state_dir=state)
+    users, movies = als.fit_als(spark, ml._valid(spark, sf001), state, iterations=3)
+    u = {r.user_id: np.array(r.factors) for r in users.collect()}
+    m = {r.movie_id: np.array(r.factors) for r in movies.collect()}
+    rows = preds.collect()
+    pairs = load(spark, sf001, "movie_ratings").select("user_id", "movie_id").distinct().count()
+    assert len(rows) == pairs
+    for r in rows:
+        if r.user_id in u and r.movie_id in m:
+            assert abs(r.prediction - float(u[r.user_id] @ m[r.movie_id])) < 1e-9
+        else:
+            assert r.prediction is None

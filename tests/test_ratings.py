@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
 
+# A made-up catalogue, ratings and raters: ties, a colon and a comma in a title, a percent sign,
+# empty genres, and a rating of a movie that is not in the catalogue.
 MOVIES = [
     (1, "Alpha (1990)", "Action|War"),
     (2, "Beta: Part II, The (1991)", "Action|War"),
