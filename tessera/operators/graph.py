@@ -50,37 +50,51 @@ def _target_array(targets: Iterable[int]):
     return F.array(*[F.lit(t).cast("bigint") for t in ids]).cast("array<bigint>"), ids
 
 
-def co_listed_pairs(sets: DataFrame, targets: Iterable[int]) -> DataFrame:
-    """For each target t: (t, other o, lister l) where l's set holds both t and o and o != t.
+def _listed_targets(sets: DataFrame, targets) -> DataFrame:
+    """(lister_id, friends, user_id) for every list and every target it holds.
 
-    Each list is expanded only for the targets it holds, so the work is linear in the total length
-    of the lists that mention a target; direct friends of t are not removed.
+    A short literal list of targets is matched inside each row; a DataFrame of targets
+    (``user_id``) is matched with a join, for target sets too large to write out.
     """
+    if isinstance(targets, DataFrame):
+        entries = sets.select(F.col("user_id").alias("lister_id"), "friends", F.explode("friends").alias("user_id"))
+        return entries.join(targets.select("user_id").distinct(), "user_id", "left_semi").select("lister_id", "friends", "user_id")
     arr, _ = _target_array(targets)
     hits = sets.select(
         F.col("user_id").alias("lister_id"), "friends", F.array_intersect("friends", arr).alias("hit")
     ).where(F.size("hit") > 0)
-    per_target = hits.select("lister_id", "friends", F.explode("hit").alias("user_id"))
-    return per_target.select(
+    return hits.select("lister_id", "friends", F.explode("hit").alias("user_id"))
+
+
+def co_listed_pairs(sets: DataFrame, targets) -> DataFrame:
+    """For each target t: (t, other o, lister l) where l's set holds both t and o and o != t.
+
+    Each list is expanded only for the targets it holds, so the work is linear in the total length
+    of the lists that mention a target; direct friends of t are not removed. ``targets`` is a list
+    of ids or a DataFrame with a ``user_id`` column.
+    """
+    return _listed_targets(sets, targets).select(
         "user_id", F.explode("friends").alias("other_id"), "lister_id"
     ).where(F.col("other_id") != F.col("user_id"))
 
 
-def recommend_friends(sets: DataFrame, targets: Iterable[int]) -> DataFrame:
+def recommend_friends(sets: DataFrame, targets) -> DataFrame:
     """Candidates of each target: ids co-listed with it in some set but not in its own set.
 
     ``user_id, candidate_id, mutual_count`` where the count is the number of listing members.
     Partial aggregation runs before the shuffle; the anti-join reads only the targets' own sets.
+    ``targets`` is a list of ids or a DataFrame with a ``user_id`` column.
     """
-    arr, ids = _target_array(targets)
     counts = (
-        co_listed_pairs(sets, ids)
+        co_listed_pairs(sets, targets)
         .groupBy("user_id", F.col("other_id").alias("candidate_id"))
         .agg(F.count(F.lit(1)).alias("mutual_count"))
     )
-    own = friend_edges(sets.where(F.col("user_id").isin(ids))).select(
-        "user_id", F.col("friend_id").alias("candidate_id")
-    )
+    if isinstance(targets, DataFrame):
+        own_sets = sets.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    else:
+        own_sets = sets.where(F.col("user_id").isin(_target_array(targets)[1]))
+    own = friend_edges(own_sets).select("user_id", F.col("friend_id").alias("candidate_id"))
     return counts.join(own, ["user_id", "candidate_id"], "left_anti")
 
 

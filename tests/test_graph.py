@@ -169,3 +169,12 @@ def test_reverse_edges_are_keyed_by_friend(spark):
     edges = g.friend_edges(hand_sets(spark), reverse=True)
     assert edges.columns == ["friend_id", "user_id"]
     assert sorted(r.user_id for r in edges.where("friend_id = 4").collect()) == [1, 6]
+
+
+def test_targets_as_a_table(spark):
+    sets = hand_sets(spark)
+    table = spark.createDataFrame([(1,), (4,), (7,), (8,), (4,)], "user_id bigint")
+    got = sorted(tuple(r) for r in g.recommend_friends(sets, table).collect())
+    assert got == sorted(tuple(r) for r in g.recommend_friends(sets, [1, 4, 7, 8]).collect())
+    pairs = sorted(tuple(r) for r in g.co_listed_pairs(sets, table).collect())
+    assert pairs == sorted(tuple(r) for r in g.co_listed_pairs(sets, [1, 4, 7, 8]).collect())
