@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import complete_children, latest_attempt, write_once
+from tessera.session import complete_children, write_once
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 
@@ -118,8 +118,12 @@ def run_movie_averages(
 
 
 def movie_averages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of the running-average table: ``movie_id, n_ratings, avg_rating``."""
-    cur = latest_attempt(spark, table_dir, complete_children(spark, table_dir, "v=")[-1].rsplit("-", 1)[0])
+    """The newest version of the running-average table: ``movie_id, n_ratings, avg_rating``
+    (empty before the first batch with valid rows)."""
+    done = complete_children(spark, table_dir, "v=")
+    if not done:
+        return spark.createDataFrame([], "movie_id bigint, n_ratings bigint, avg_rating double")
+    cur = spark.read.parquet(f"{table_dir.rstrip('/')}/{done[-1]}")
     return cur.select("movie_id", F.col("n_ratings").cast("bigint"), (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
 
 

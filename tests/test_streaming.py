@@ -86,3 +86,12 @@ def test_daily_counts_drop_late_rows(spark, tmp_path):
     d0 = datetime.datetime.fromtimestamp(T0, datetime.timezone.utc).date().toordinal()
     assert (d0 + 1, 1, 1) not in got
     assert (d0 + 10, 1, 2) in got and (d0 + 20, 2, 1) in got
+
+
+def test_empty_folder_gives_empty_tables(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    drop_file(src, "none", [])
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    st.run_movie_averages(spark, str(src), table, ckpt)
+    assert st.movie_averages(spark, table).count() == 0
