@@ -1,5 +1,7 @@
 """Physical plans: filters and columns reach the scan, no cross products, no Python outside ALS."""
 
+import re
+
 import pytest
 
 from tessera.plans import graph, ml, ratings
@@ -17,6 +19,12 @@ JOBS = [
     graph.top_avg_friend_age_job,
     graph.dangling_friend_references_job,
     graph.approx_degree_quantiles_job,
+    graph.recommend_friends_report_job,
+    graph.average_friend_age_job,
+    ratings.first_movies_per_genre_job,
+    ratings.latest_ratings_job,
+    ratings.rater_genre_affinity_job,
+    ml.cluster_report_job,
     ratings.lowest_rated_audience_job,
     ratings.lowest_rated_audience_by_genre_job,
     ratings.movie_rating_groups_job,
@@ -37,6 +45,8 @@ def test_no_cross_products_or_python(spark, sf001, job):
     plan = final_plan(job(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert bad not in plan, bad
+    # A window without partition keys would pull every row into one task.
+    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan)
 
 
 def test_only_the_ridge_solve_runs_python(spark, sf001):
