@@ -331,8 +331,12 @@ def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return _collapse(current.select(*LATEST_COLUMNS).unionByName(updates.select(*LATEST_COLUMNS)))
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie over valid rows, kept within [1, rows]."""
+def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct raters per movie over valid rows, kept within [1, rows].
+
+    A relative standard deviation of 2 percent keeps about 95 percent of estimates within 4
+    percent, with a 3 KB sketch per movie and task (1 percent would need 12 KB).
+    """
     agg = valid_ratings(ratings).groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("a"), F.count(F.lit(1)).alias("n")
     )
