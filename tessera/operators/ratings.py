@@ -298,11 +298,22 @@ def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFra
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "n_events"]
 
 
+def latest_key(rated_at: F.Column | str = "rated_at", rating: F.Column | str = "rating") -> F.Column:
+    """One BIGINT ordering events by time, then stars: ``rated_at * 8 + rating``.
+
+    A max over it is a hash aggregate (a max over a struct would need a sort-based one). Exact for
+    stars 0 to 7 and any epoch-seconds value below 2^59 in size.
+    """
+    t = F.col(rated_at) if isinstance(rated_at, str) else rated_at
+    r = F.col(rating) if isinstance(rating, str) else rating
+    return t * F.lit(8) + r
+
+
 def latest_events(ratings: DataFrame) -> DataFrame:
     """Collapse rating events into one current row per (user_id, movie_id).
 
     Valid rows only (stars 1 to 5, time known). The latest ``rated_at`` wins, then the higher
-    rating; ``n_events`` counts the valid rows. A max over a (time, rating) struct is a plain
+    rating; ``n_events`` counts the valid rows. A max over a packed (time, rating) key is a plain
     aggregate, so it combines map-side and its result does not depend on arrival order.
     """
     v = valid_ratings(ratings).where(F.col("rated_at").isNotNull())
@@ -310,14 +321,12 @@ def latest_events(ratings: DataFrame) -> DataFrame:
 
 
 def _collapse(rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("best"), F.sum("n_events").alias("n_events")
-    )
+    agg = rows.groupBy("user_id", "movie_id").agg(F.max(latest_key()).alias("best"), F.sum("n_events").alias("n_events"))
     return agg.select(
         "user_id",
         "movie_id",
-        F.col("best.rating").cast("int").alias("rating"),
-        F.col("best.rated_at").cast("bigint").alias("rated_at"),
+        F.pmod(F.col("best"), F.lit(8)).cast("int").alias("rating"),
+        F.floor(F.col("best") / F.lit(8)).cast("bigint").alias("rated_at"),
         F.col("n_events").cast("bigint"),
     )
 

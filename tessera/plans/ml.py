@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import dot, modular_factor
 from tessera.operators import als, classify as c, cluster as k
-from tessera.operators.ratings import valid_ratings
+from tessera.operators.ratings import latest_key, valid_ratings
 from tessera.session import run_dir
 from tessera.sources.tables import load
 
@@ -161,11 +161,12 @@ def predict_ratings_job(spark: SparkSession, data_dir: str, iterations: int = 10
     null when it has none, so predictions can be checked against it)."""
     users, movies = _fit(spark, data_dir, iterations, reg, seed, state_dir)
     ratings = load(spark, data_dir, "movie_ratings")
+    valid = (F.col("rating") >= 1) & (F.col("rating") <= 5)
     pairs = ratings.groupBy("user_id", "movie_id").agg(
-        F.max(F.when((F.col("rating") >= 1) & (F.col("rating") <= 5), F.struct("rated_at", "rating"))).alias("best")
+        F.max(F.when(valid, latest_key(F.coalesce("rated_at", F.lit(0)).alias("t"), "rating"))).alias("best")
     )
     scored = als.score_pairs(pairs, users, movies).join(pairs, ["user_id", "movie_id"])
-    return scored.select("user_id", "movie_id", F.col("best.rating").alias("rating"), "prediction")
+    return scored.select("user_id", "movie_id", F.pmod("best", F.lit(8)).cast("int").alias("rating"), "prediction")
 
 
 def score_rating_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
