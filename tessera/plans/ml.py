@@ -155,11 +155,27 @@ def als_factors_job(spark: SparkSession, data_dir: str, iterations: int = 10, re
     )
 
 
-def predict_ratings_job(spark: SparkSession, data_dir: str, iterations: int = 10, reg: float = 1.0, seed: int = 42, state_dir: str | None = None) -> DataFrame:
-    """Predicted stars for every distinct (rater, movie) pair of the rating table, from the ALS
-    model: ``user_id, movie_id, rating, prediction`` (``rating`` is the pair's latest valid stars,
-    null when it has none, so predictions can be checked against it)."""
+def predict_ratings_job(
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = 10,
+    reg: float = 1.0,
+    seed: int = 42,
+    state_dir: str | None = None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Predicted stars from the ten-iteration ALS model of the whole rating matrix.
+
+    By default every distinct (rater, movie) pair of the rating table is scored:
+    ``user_id, movie_id, rating, prediction``, where ``rating`` is the pair's latest valid stars
+    (null when it has none) so predictions can be checked against it. With ``requests`` (a
+    DataFrame of ``user_id, movie_id``) those pairs are scored instead:
+    ``user_id, movie_id, prediction``, null for ids the model does not know.
+    """
     users, movies = _fit(spark, data_dir, iterations, reg, seed, state_dir)
+    if requests is not None:
+        asked = requests.select("user_id", "movie_id").distinct()
+        return als.score_pairs(asked, users, movies).select("user_id", "movie_id", "prediction")
     ratings = load(spark, data_dir, "movie_ratings")
     valid = (F.col("rating") >= 1) & (F.col("rating") <= 5)
     pairs = ratings.groupBy("user_id", "movie_id").agg(

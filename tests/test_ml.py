@@ -193,6 +193,9 @@ def test_predictions_are_dot_products_of_the_model(spark, sf001, tmp_path):
     users, movies = als.fit_als(spark, ml._valid(spark, sf001), state, iterations=3)
     u = {r.user_id: np.array(r.factors) for r in users.collect()}
     m = {r.movie_id: np.array(r.factors) for r in movies.collect()}
+    asked = spark.createDataFrame([(1, 1), (1, 1), (10**12, 1)], "user_id bigint, movie_id bigint")
+    some = {(r.user_id, r.movie_id): r.prediction for r in ml.predict_ratings_job(spark, sf001, iterations=3, state_dir=state, requests=asked).collect()}
+    assert len(some) == 2 and some[(10**12, 1)] is None
     rows = preds.collect()
     pairs = load(spark, sf001, "movie_ratings").select("user_id", "movie_id").distinct().count()
     assert len(rows) == pairs
