@@ -295,16 +295,26 @@ def unreciprocated(edges: DataFrame) -> DataFrame:
 
 
 def dangling_references(edges: DataFrame, lists: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Edges whose friend has no list, no profile, or neither: ``user_id, friend_id, missing``."""
+    """Edges whose friend has no list, no profile, or neither: ``user_id, friend_id, missing``.
+
+    The check runs once per distinct friend id; only the dangling ids, usually few, are joined
+    back to the edges, so a heavily listed friend who has both never meets the edge table.
+    """
     has_list = lists.select(F.col("user_id").alias("friend_id")).distinct().withColumn("has_list", F.lit(True))
     has_prof = profiles.select(F.col("user_id").alias("friend_id")).distinct().withColumn("has_profile", F.lit(True))
-    j = edges.join(has_list, "friend_id", "left").join(has_prof, "friend_id", "left")
+    friends = edges.select("friend_id").distinct()
     missing = (
         F.when(F.col("has_list").isNull() & F.col("has_profile").isNull(), "both")
         .when(F.col("has_list").isNull(), "list")
         .when(F.col("has_profile").isNull(), "profile")
     )
-    return j.select("user_id", "friend_id", missing.alias("missing")).where(F.col("missing").isNotNull())
+    flagged = (
+        friends.join(has_list, "friend_id", "left")
+        .join(has_prof, "friend_id", "left")
+        .select("friend_id", missing.alias("missing"))
+        .where(F.col("missing").isNotNull())
+    )
+    return edges.join(flagged, "friend_id").select("user_id", "friend_id", "missing")
 
 
 def degree_distribution(sets: DataFrame) -> DataFrame:
