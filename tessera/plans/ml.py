@@ -81,11 +81,13 @@ def tree_predictions_job(spark: SparkSession, data_dir: str, seed: int = 0, out_
 
 
 def kmeans_clusters_job(spark: SparkSession, data_dir: str, k_clusters: int = 10, max_iter: int = 20, seed: int = 0, out_dir: str | None = None) -> DataFrame:
-    """Cluster the usable movie vectors; the fitted model (its centres) is saved under ``out_dir``."""
+    """Cluster the usable movie vectors; the fitted model is saved under ``out_dir/model`` and its
+    centres as a table under ``out_dir/centres``."""
     out = out_dir or run_dir(spark, "kmeans_clusters")
     vectors = k.usable_vectors(load(spark, data_dir, "movie_vectors"))
     model = k.fit_kmeans(vectors, k_clusters, max_iter, seed)
     model.write().save(f"{out}/model")
+    k.centres_table(spark, model).write.parquet(f"{out}/centres")
     return k.assign_clusters(model, vectors)
 
 

@@ -45,6 +45,8 @@ def test_tree_beats_majority_class(spark, sf01, tmp_path):
 
 def test_kmeans_assigns_nearest_centre(spark, sf01, tmp_path):
     out = ml.kmeans_clusters_job(spark, sf01, out_dir=str(tmp_path / "km")).collect()
+    saved = {r.cluster: r.centre for r in spark.read.parquet(str(tmp_path / "km" / "centres")).collect()}
+    assert all(saved[r.cluster] == r.centre for r in out)
     vectors = {r.movie_id: np.array(r.features) for r in k.usable_vectors(load(spark, sf01, "movie_vectors")).collect()}
     centres = {r.cluster: np.array(r.centre) for r in out}
     assert len(centres) <= 10 and set(vectors) == {r.movie_id for r in out}
