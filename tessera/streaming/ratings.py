@@ -146,7 +146,9 @@ def run_daily_counts(
     events = rating_stream(spark, source_dir, file_glob, max_files_per_trigger).where(F.col("rated_at").isNotNull())
     events = events.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)
     counts = events.groupBy(F.window("event_time", "1 day").alias("w"), "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    out = counts.select(F.to_date(F.col("w.start")).alias("day"), "movie_id", "n_ratings")
+    # The UTC calendar day of the window, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
+    out = counts.select(day.alias("day"), "movie_id", "n_ratings")
     q = (
         out.writeStream.format("parquet")
         .outputMode("append")
