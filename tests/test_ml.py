@@ -206,3 +206,21 @@ def test_predictions_are_dot_products_of_the_model(spark, sf001, tmp_path):
             assert abs(r.prediction - float(u[r.user_id] @ m[r.movie_id])) < 1e-9
         else:
             assert r.prediction is None
+
+
+def test_tree_predictions_cover_the_test_rows(spark, sf01, tmp_path):
+    preds = ml.tree_predictions_job(spark, sf01, out_dir=str(tmp_path / "dt")).collect()
+    rows = c.keyed_split(c.usable_rows(load(spark, sf01, "specimens")), 0).where(~F.col("is_train"))
+    assert sorted(r.sample_id for r in preds) == sorted(r.sample_id for r in rows.collect())
+    train_labels = {r.label for r in rows.sparkSession.createDataFrame(preds).select("label").collect()}
+    assert {r.predicted for r in preds} <= train_labels | {1, 2, 3, 5, 6, 7}
+
+
+def test_als_factors_job_shape(spark, sf001, tmp_path):
+    out = ml.als_factors_job(spark, sf001, iterations=2, state_dir=str(tmp_path / "als")).collect()
+    users = {r.id for r in out if r.kind == "user"}
+    movies = {r.id for r in out if r.kind == "movie"}
+    valid = ml._valid(spark, sf001)
+    assert users == {r.user_id for r in valid.select("user_id").distinct().collect()}
+    assert movies == {r.movie_id for r in valid.select("movie_id").distinct().collect()}
+    assert all(len(r.factors) == 5 and len(set(r.factors)) > 1 for r in out if r.kind == "movie")
