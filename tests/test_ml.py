@@ -212,8 +212,8 @@ def test_tree_predictions_cover_the_test_rows(spark, sf01, tmp_path):
     preds = ml.tree_predictions_job(spark, sf01, out_dir=str(tmp_path / "dt")).collect()
     rows = c.keyed_split(c.usable_rows(load(spark, sf01, "specimens")), 0).where(~F.col("is_train"))
     assert sorted(r.sample_id for r in preds) == sorted(r.sample_id for r in rows.collect())
-    train_labels = {r.label for r in rows.sparkSession.createDataFrame(preds).select("label").collect()}
-    assert {r.predicted for r in preds} <= train_labels | {1, 2, 3, 5, 6, 7}
+    codes = {r.label for r in c.usable_rows(load(spark, sf01, "specimens")).select("label").distinct().collect()}
+    assert {r.predicted for r in preds} <= codes
 
 
 def test_als_factors_job_shape(spark, sf001, tmp_path):
