@@ -258,18 +258,25 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
         .groupBy("user_id", F.col("sig_c").alias("sig"))
         .agg(F.count(F.lit(1)).alias("n_skip"))
     )
-    distinct_sigs = sig.select("sig").distinct()
+    # Each signature once, with the number of members carrying it.
+    sig_sizes = sig.groupBy("sig").agg(F.count(F.lit(1)).alias("size"))
     sig_pairs = (
         sig_t.join(targets, "user_id", "left_semi")
         .select("user_id", "sig_t", F.explode("sig_t").alias("lister_id"))
         .join(
-            distinct_sigs.select("sig", F.explode("sig").alias("lister_id")),
+            sig_sizes.select("sig", "size", F.explode("sig").alias("lister_id")),
             "lister_id",
         )
-        .groupBy("user_id", "sig")
+        .groupBy("user_id", "sig", "size")
         .agg(F.count(F.lit(1)).alias("score"))
         .join(skip, ["user_id", "sig"], "left")
-        .select("user_id", "sig", "score", (F.lit(k) + F.coalesce("n_skip", F.lit(0))).alias("need"))
+        .select(
+            "user_id",
+            "sig",
+            "score",
+            # No more positions than the signature has members.
+            F.least(F.lit(k) + F.coalesce("n_skip", F.lit(0)), F.col("size")).alias("need"),
+        )
     )
     heavy_only = (
         sig_pairs.select("user_id", "sig", "score", F.explode(F.sequence(F.lit(1), F.col("need").cast("int"))).alias("pos"))
