@@ -16,6 +16,7 @@ from tessera.functions import enumerate_list, name_list
 from tessera.operators.relational import cogroup
 from tessera.sources.export import tuple_lines
 
+
 def _valid() -> F.Column:
     """Stars 1 to 5."""
     return (F.col("rating") >= 1) & (F.col("rating") <= 5)
@@ -107,7 +108,7 @@ def raters_in_demographic(raters: DataFrame, gender: str = "F", age_lo: int = 20
         (F.col("gender") == F.lit(gender))
         & (F.col("age") > age_lo)
         & (F.col("age") < age_hi)
-        & F.col("zip").rlike(f"^(?:{zip_pattern})$")
+        & F.col("zip").rlike(f"^(?:{zip_pattern})\\z")
     )
 
 

@@ -130,3 +130,11 @@ def test_quantiles_and_top_movies(spark):
     approx = {x.movie_id: x.approx_raters for x in r.approx_distinct_raters_per_movie(ratings).collect()}
     assert approx == {1: 5, 2: 5}
     assert r.demographic_genre_ratings(movies, ratings, ratings.select("user_id", F.lit(" m").alias("gender"), F.lit(None).cast("int").alias("age"))).select("gender").distinct().collect()[0].gender == "M"
+
+
+def test_zip_pattern_must_match_the_whole_text(spark):
+    df = spark.createDataFrame(
+        [(1, "F", 24, "12345"), (2, "F", 24, "1234\n"), (3, "F", 24, "01234"), (4, "F", 24, " 1234"), (5, "F", 20, "1")],
+        "user_id bigint, gender string, age int, zip string",
+    )
+    assert [r.user_id for r in r.raters_in_demographic(df).collect()] == [1]
