@@ -137,4 +137,4 @@ def test_zip_pattern_must_match_the_whole_text(spark):
         [(1, "F", 24, "12345"), (2, "F", 24, "1234\n"), (3, "F", 24, "01234"), (4, "F", 24, " 1234"), (5, "F", 20, "1")],
         "user_id bigint, gender string, age int, zip string",
     )
-    assert [r.user_id for r in r.raters_in_demographic(df).collect()] == [1]
+    assert [row.user_id for row in r.raters_in_demographic(df).collect()] == [1]
