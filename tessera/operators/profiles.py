@@ -76,7 +76,12 @@ def top_avg_friend_age(edges: DataFrame, profiles: DataFrame, n: int = 20, as_of
     winner without a profile gives no row. ``user_id, street, city, state, avg_age, n_friends, age_sum``.
     """
     avg = average_friend_age(edges, member_ages(profiles, as_of_year))
-    top = avg.orderBy(F.desc("avg_age"), F.asc("user_id")).limit(n)
-    addr = profiles.select("user_id", "street", "city", "state").distinct()
-    # The cut holds at most n rows, so broadcasting it is safe at any scale.
-    return addr.join(F.broadcast(top), "user_id").select("user_id", "street", "city", "state", "avg_age", "n_friends", "age_sum")
+    # The cut holds at most n rows, so broadcasting it is safe at any scale; only the winners'
+    # profile rows reach the distinct.
+    top = F.broadcast(avg.orderBy(F.desc("avg_age"), F.asc("user_id")).limit(n))
+    return (
+        profiles.select("user_id", "street", "city", "state")
+        .join(top, "user_id")
+        .distinct()
+        .select("user_id", "street", "city", "state", "avg_age", "n_friends", "age_sum")
+    )
