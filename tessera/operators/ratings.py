@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import enumerate_list, name_list
 from tessera.operators.relational import cogroup
+from tessera.session import shared_dir
 from tessera.sources.export import tuple_lines
 
 
@@ -87,9 +88,13 @@ def movie_average_ratings(ratings: DataFrame) -> DataFrame:
 def rows_at_min(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
     """All rows tied at the minimum of ``col`` (per ``by`` group when given).
 
-    The minimum is joined back on its value, an equi-join; no ties are lost.
+    The minimum is joined back on its value, an equi-join; no ties are lost. ``df`` is read twice,
+    so it is materialized once in the shared checkpoint folder first; pass an aggregated table
+    (one row per movie, say), not raw events.
     """
     keys = by or []
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     mins = df.groupBy(*keys).agg(F.min(col).alias(col))
     return df.join(mins, [*keys, col])
 
@@ -400,7 +405,9 @@ def movie_rating_groups(movies: DataFrame, ratings: DataFrame, n: int = 5) -> Da
     keys = (
         movies.select("movie_id").unionByName(ratings.select("movie_id")).distinct().orderBy("movie_id").limit(n)
     )
-    kb = F.broadcast(keys)
+    # Both sides are cut by the same n keys: compute them once.
+    shared_dir(movies.sparkSession)
+    kb = F.broadcast(keys.checkpoint())
     return cogroup(
         movies.join(kb, "movie_id", "left_semi").select(*MOVIE_FIELDS),
         ratings.join(kb, "movie_id", "left_semi").select(*RATING_FIELDS),
