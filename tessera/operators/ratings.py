@@ -265,40 +265,43 @@ def _metric(df: DataFrame, name: str, value: str) -> DataFrame:
 
 
 def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
-    """Validation counts over the raw ratings, one ``metric, n`` row per check."""
-    basic = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("rating").isNull()).alias("rating_null"),
-        F.count_if(F.col("rating").isNotNull() & ~_valid()).alias("rating_out_of_range"),
-        F.count_if(F.col("rated_at").isNull()).alias("rated_at_null"),
+    """Validation counts over the raw ratings, one ``metric, n`` row per check.
+
+    One pass gives the plain counts and the unknown-id counts (left joins to the distinct id
+    tables); repeated rows and re-rated pairs need their own groupings.
+    """
+    known_users = raters.select("user_id").distinct().withColumn("_user_known", F.lit(True))
+    known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
+    basic = (
+        ratings.join(known_users, "user_id", "left")
+        .join(known_movies, "movie_id", "left")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("rating").isNull()).alias("rating_null"),
+            F.count_if(F.col("rating").isNotNull() & ~_valid()).alias("rating_out_of_range"),
+            F.count_if(F.col("rated_at").isNull()).alias("rated_at_null"),
+            F.count_if(F.col("_user_known").isNull()).alias("unknown_user"),
+            F.count_if(F.col("_movie_known").isNull()).alias("unknown_movie"),
+        )
     )
     repeated = (
         ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
         .agg(F.count(F.lit(1)).alias("c"))
         .agg(F.sum(F.col("c") - 1).alias("repeated_rows"))
     )
-    unknown_user = ratings.join(raters.select("user_id"), "user_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-    unknown_movie = ratings.join(movies.select("movie_id"), "movie_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
     rerated = (
         ratings.where(F.col("rating").isNotNull())
         .groupBy("user_id", "movie_id")
         .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"))
         .agg(F.count_if(F.col("lo") != F.col("hi")).alias("v"))
     )
-    parts = [
-        _metric(basic, "rows", "rows"),
-        _metric(repeated, "repeated_rows", "repeated_rows"),
-        _metric(basic, "rating_null", "rating_null"),
-        _metric(basic, "rating_out_of_range", "rating_out_of_range"),
-        _metric(basic, "rated_at_null", "rated_at_null"),
-        _metric(unknown_user, "unknown_user", "v"),
-        _metric(unknown_movie, "unknown_movie", "v"),
-        _metric(rerated, "rerated_pairs", "v"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    metrics = ["rows", "rating_null", "rating_out_of_range", "rated_at_null", "unknown_user", "unknown_movie"]
+    stacked = basic.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("n")) for m in metrics])).alias("m")
+    ).select("m.metric", "m.n")
+    return stacked.unionByName(_metric(repeated, "repeated_rows", "repeated_rows")).unionByName(
+        _metric(rerated, "rerated_pairs", "v")
+    )
 
 
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "n_events"]
