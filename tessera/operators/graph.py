@@ -98,16 +98,20 @@ def recommend_friends(sets: DataFrame, targets) -> DataFrame:
     return counts.join(own, ["user_id", "candidate_id"], "left_anti")
 
 
-def recommend_report_lines(sets: DataFrame, targets: Iterable[int]) -> DataFrame:
-    """Report lines ``<target>\\t<candidate ids ascending, comma-joined>``.
+def recommend_report_lines(sets: DataFrame, targets) -> DataFrame:
+    """Report lines ``<target>\t<candidate ids ascending, comma-joined>``.
 
     One line per target that occurs in some set or has a non-empty set of its own; a target with no
     candidates gives its id and a tab. Candidate lists are bounded by the co-listing of one target.
+    ``targets`` is a list of ids or a DataFrame with a ``user_id`` column.
     """
-    arr, ids = _target_array(targets)
-    recs = recommend_friends(sets, ids)
-    listed = sets.select(F.explode(F.array_intersect("friends", arr)).alias("user_id")).distinct()
-    own = sets.where(F.col("user_id").isin(ids) & (F.size("friends") > 0)).select("user_id")
+    recs = recommend_friends(sets, targets)
+    listed = _listed_targets(sets, targets).select("user_id").distinct()
+    if isinstance(targets, DataFrame):
+        own_sets = sets.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    else:
+        own_sets = sets.where(F.col("user_id").isin(_target_array(targets)[1]))
+    own = own_sets.where(F.size("friends") > 0).select("user_id")
     present = listed.unionByName(own).distinct()
     grouped = recs.groupBy("user_id").agg(F.array_sort(F.collect_list("candidate_id")).alias("c"))
     return (

@@ -178,3 +178,5 @@ def test_targets_as_a_table(spark):
     assert got == sorted(tuple(r) for r in g.recommend_friends(sets, [1, 4, 7, 8]).collect())
     pairs = sorted(tuple(r) for r in g.co_listed_pairs(sets, table).collect())
     assert pairs == sorted(tuple(r) for r in g.co_listed_pairs(sets, [1, 4, 7, 8]).collect())
+    lines = sorted(r.line for r in g.recommend_report_lines(sets, table).collect())
+    assert lines == ["1\t5,6", "4\t2,3", "8\t"]
