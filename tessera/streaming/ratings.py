@@ -1,16 +1,18 @@
 """Rating events as a stream.
 
 The source is a folder of Parquet files with the ``movie_ratings`` columns, read with a declared
-schema (``file_glob`` picks the files). Each job runs with ``availableNow``: it processes what is
-in the folder, in as many micro-batches as ``max_files_per_trigger`` gives, and stops. Progress
-and state live in the checkpoint folder, so running the job again continues where it stopped and
-picks up files that arrived since.
+schema (``file_glob`` picks the files). Each ``run_*`` job runs with ``availableNow``: it processes
+what is in the folder, in as many micro-batches as ``max_files_per_trigger`` gives, and stops.
+Each ``start_*`` twin keeps running on a processing-time trigger and returns the query handle.
+Progress and state live in the checkpoint folder, so a rerun continues where the last one stopped
+and picks up files that arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import complete_children, write_once
 
@@ -48,17 +50,38 @@ def run_quarantine(
     One file sink, partitioned by status, so each input row lands in exactly one side exactly
     once: the sink commits files through its metadata log together with the source offsets.
     """
+    _launch(_quarantine_writer(spark, source_dir, out_dir, checkpoint_dir, file_glob, max_files_per_trigger), None).awaitTermination()
+
+
+def _quarantine_writer(spark, source_dir, out_dir, checkpoint_dir, file_glob, max_files_per_trigger):
     routed = rating_stream(spark, source_dir, file_glob, max_files_per_trigger).withColumn("reason", rejection_reason())
     routed = routed.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    q = (
+    return (
         routed.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("status")
-        .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+
+
+def _launch(writer, trigger_interval: str | None) -> StreamingQuery:
+    """Start ``writer`` until the folder is drained (``None``) or on a processing-time trigger."""
+    if trigger_interval is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=trigger_interval).start()
+
+
+def start_quarantine(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger_interval: str = "1 minute",
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """``run_quarantine`` as a long-running query picking up new files every ``trigger_interval``."""
+    return _launch(_quarantine_writer(spark, source_dir, out_dir, checkpoint_dir, file_glob, max_files_per_trigger), trigger_interval)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -103,18 +126,28 @@ def run_movie_averages(
     (update mode) and ``foreachBatch`` writes a new version of the table with those rows
     replaced. A batch replayed after a restart finds its version already written and skips.
     """
+    _launch(_averages_writer(spark, source_dir, table_dir, checkpoint_dir, file_glob, max_files_per_trigger), None).awaitTermination()
+
+
+def _averages_writer(spark, source_dir, table_dir, checkpoint_dir, file_glob, max_files_per_trigger):
     valid = rating_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
         (F.col("rating") >= 1) & (F.col("rating") <= 5)
     )
     agg = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batch(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    return agg.writeStream.outputMode("update").foreachBatch(_upsert_batch(table_dir)).option("checkpointLocation", checkpoint_dir)
+
+
+def start_movie_averages(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger_interval: str = "1 minute",
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """``run_movie_averages`` as a long-running query picking up new files every ``trigger_interval``."""
+    return _launch(_averages_writer(spark, source_dir, table_dir, checkpoint_dir, file_glob, max_files_per_trigger), trigger_interval)
 
 
 def movie_averages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -143,18 +176,30 @@ def run_daily_counts(
     against the watermark as of the previous micro-batch, so a row is dropped once the watermark
     has been past it for a whole batch.
     """
+    writer = _daily_writer(spark, source_dir, out_dir, checkpoint_dir, lateness, file_glob, max_files_per_trigger)
+    _launch(writer, None).awaitTermination()
+
+
+def _daily_writer(spark, source_dir, out_dir, checkpoint_dir, lateness, file_glob, max_files_per_trigger):
     events = rating_stream(spark, source_dir, file_glob, max_files_per_trigger).where(F.col("rated_at").isNotNull())
     events = events.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)
     counts = events.groupBy(F.window("event_time", "1 day").alias("w"), "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     # The UTC calendar day of the window, whatever the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
     out = counts.select(day.alias("day"), "movie_id", "n_ratings")
-    q = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    return out.writeStream.format("parquet").outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+
+
+def start_daily_counts(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    lateness: str = "2 days",
+    trigger_interval: str = "1 minute",
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """``run_daily_counts`` as a long-running query picking up new files every ``trigger_interval``."""
+    writer = _daily_writer(spark, source_dir, out_dir, checkpoint_dir, lateness, file_glob, max_files_per_trigger)
+    return _launch(writer, trigger_interval)

@@ -100,3 +100,19 @@ def test_empty_folder_gives_empty_tables(spark, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     st.run_movie_averages(spark, str(src), table, ckpt)
     assert st.movie_averages(spark, table).count() == 0
+
+
+def test_long_running_query_picks_up_new_files(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    out, ckpt = str(tmp_path / "routed"), str(tmp_path / "ckpt")
+    drop_file(src, "b0", BATCHES[0])
+    q = st.start_quarantine(spark, str(src), out, ckpt, trigger_interval="1 second")
+    try:
+        q.processAllAvailable()
+        drop_file(src, "b1", BATCHES[1])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = st.clean(spark, out).count() + st.quarantined(spark, out).count()
+    assert got == len(BATCHES[0]) + len(BATCHES[1])
