@@ -300,7 +300,12 @@ def recommend_top(sets: DataFrame, k: int = 10, heavy_list_size: int = 1000) ->
 
 
 def unreciprocated(edges: DataFrame) -> DataFrame:
-    """Edges (u, f) whose reverse (f, u) is not an edge."""
+    """Edges (u, f) whose reverse (f, u) is not an edge.
+
+    The edges are read twice, so they are materialized once (the lists are parsed once).
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     rev = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
     return edges.join(rev, ["user_id", "friend_id"], "left_anti")
 
@@ -311,6 +316,8 @@ def dangling_references(edges: DataFrame, lists: DataFrame, profiles: DataFrame)
     The check runs once per distinct friend id; only the dangling ids, usually few, are joined
     back to the edges, so a heavily listed friend who has both never meets the edge table.
     """
+    shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     has_list = lists.select(F.col("user_id").alias("friend_id")).distinct().withColumn("has_list", F.lit(True))
     has_prof = profiles.select(F.col("user_id").alias("friend_id")).distinct().withColumn("has_profile", F.lit(True))
     friends = edges.select("friend_id").distinct()
