@@ -23,13 +23,16 @@ def numbered(df: DataFrame, by: list[Column], name: str) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(*by).withColumn("_range", F.spark_partition_id()).checkpoint()
-    before = ranged.groupBy("_range").count()
-    before = before.alias("a").join(before.alias("b"), F.col("b._range") < F.col("a._range"), "left")
-    before = before.groupBy("a._range").agg(F.coalesce(F.sum("b.count"), F.lit(0)).alias("_before"))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    before = ranged.groupBy("_range").count().select("_range", earlier.alias("_before"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*by)) - 1
     return ranged.join(before, "_range").withColumn(name, place + F.col("_before")).drop("_range", "_before")
 
 
+#: Sources whose targets are sent to every task; the targets of more are joined by shuffling.
+SMALL_TABLE = 20_000
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
     """Targets of all sources from ``sizes`` (one row per source: ``source``, ``source_size``).
 
@@ -50,7 +53,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
         if n == full or not rest:
             break
         level, full = (wanted * float(share) - taken) / rest, n
-    return table.select("source", "source_size", F.least("_cap", F.col("_weight") * level).alias("target"))
+    targets = table.select("source", "source_size", F.least("_cap", F.col("_weight") * level).alias("target"))
+    return F.broadcast(targets) if table.count() <= SMALL_TABLE else targets
 
 
 def mix_sources(
@@ -71,13 +75,14 @@ def mix_sources(
     """
     sizes = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, cap).select(F.struct("source", "source_size", "target").alias("_target"))
-    joined = docs.drop("mix").join(targets, F.col(source).eqNullSafe(F.col("_target.source")), "left")
-    rate = F.when(F.col("_target.source_size") > 0, F.col("_target.target") / F.col("_target.source_size")).otherwise(0.0)
-    others = [F.col(f"`{c}`").cast("string") for c in docs.columns if c in ("doc_id", text, source)]
+    others = [F.col(c).cast("string") for c in docs.columns if c in ("doc_id", text, source)]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *others), 11) / float(1 << 53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
-    mix = F.struct(word_count(F.col(text)).alias("size"), F.col("_target.source_size"), F.col("_target.target"), copies.alias("copies"))
-    return joined.withColumn("mix", mix).drop("_target")
+    own = F.struct(word_count(F.col(text)).alias("size"), draw.alias("draw"))
+    joined = docs.drop("mix").withColumn("_own", own).join(targets, F.col(source).eqNullSafe(F.col("_target.source")), "left")
+    rate = F.when(F.col("_target.source_size") > 0, F.col("_target.target") / F.col("_target.source_size")).otherwise(0.0)
+    copies = F.floor(rate) + (F.col("_own.draw") < rate - F.floor(rate)).cast("bigint")
+    mix = F.struct(F.col("_own.size"), F.col("_target.source_size"), F.col("_target.target"), copies.alias("copies"))
+    return joined.withColumn("mix", mix).drop("_target", "_own")
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
