@@ -161,9 +161,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     last. Other columns are ignored; an empty table gives an empty table.
     """
     rows = docs.select(F.col(id_col), text_digest(F.col(text).cast("binary")).alias("sha"))
-    joined = rows.join(text_owners(docs, id_col, text), "sha")
     turn = F.row_number().over(Window.partitionBy("sha", id_col).orderBy(F.lit(1)))
-    kept = F.col(id_col).eqNullSafe(F.col("keep_id")) & (turn == 1)
+    joined = rows.withColumn("_turn", turn).join(text_owners(docs, id_col, text), "sha")
+    kept = F.col(id_col).eqNullSafe(F.col("keep_id")) & (F.col("_turn") == 1)
     return joined.select(id_col, "keep_id", F.col("n").alias("group_size"), kept.alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 
 

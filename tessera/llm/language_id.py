@@ -206,12 +206,12 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 250, seed: int = 3) -> LanguageModel:
     """A model from about ``per_language`` whole texts of each language.
 
-    The sample is the only part of the rows that reaches the driver. Rows without text or language are left out.
+    The sample is the only part of the rows that reaches the driver, with one count per language. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("_share"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
-    sample = rows.join(share, "lang").where(draw < F.col("_share")).select("text", "lang").toPandas().sort_values(["lang", "text"])
+    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("text", "lang").toPandas().sort_values(["lang", "text"])
     return LanguageModel.fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -15,6 +15,7 @@ from tessera.llm.language_id import label_languages, learn_languages
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.quality_rules import clean_lines
+from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.sharding import shuffle_into_shards
 from tessera.sources.tables import table_path
 
@@ -85,3 +86,9 @@ def near_duplicates_job(spark: SparkSession, data_dir: str, words: int = 3, thre
     linked = link_texts(documents(spark, data_dir), words, threshold).select("doc_id", "near.*")
     first = linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return linked.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links")
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    cut = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), length)
+    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: NumPy draws hypergeometric counts for fewer rows than this at once.
 DRAW_ROWS = 900_000_000
+#: Input files whose counts are sent to every task (at most 13 MB for 40 shards); those of more are joined by shuffling.
+SMALL_TABLE = 20_000
 
 
 def scramble(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -73,6 +75,7 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 29, rows_per_
     ends = np.cumsum(counts, axis=1)
     matrix = [(f, i, n, ends[i].tolist(), before[i].tolist()) for i, (f, n) in enumerate(files)]
     plan = spark.createDataFrame(matrix, "_file string, _number bigint, _rows bigint, _ends array<bigint>, _before array<bigint>")
+    plan = F.broadcast(plan) if len(files) <= SMALL_TABLE else plan
     sizes = F.array(*(F.lit(int(n)) for n in counts.sum(axis=0)))
 
     @F.pandas_udf("bigint")
