@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.keyfilter import rows_of
 from tessera.llm.wordhash import mix, shingle_hashes
 from tessera.session import shared_dir
 
 #: Nodes on each side of one comparison: a larger cell is cut into blocks of about this many.
 BLOCK = 256
-#: Bits of the filter that spares texts without a chance the second reading; its size is fixed.
-FILTER_BITS = 1 << 25
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -58,31 +57,19 @@ def sampled_sets(texts: DataFrame, words: int, part: float) -> DataFrame:
 
 
 def full_sets(texts: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
-    """``node``, ``copies`` and all ``shingles`` of the nodes in ``wanted`` (``node``, ``copies``, ``text_key``)."""
-    bit = F.pmod("text_key", F.lit(FILTER_BITS))
-    lines = wanted.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text_key, {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[lines["at"].to_numpy(int)] = lines["bits"].to_numpy(np.int64)
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, done = shared.value.view(np.uint64), set()
-        for batch in batches:
-            at = np.mod(batch["text_key"].to_numpy(), FILTER_BITS)
-            batch = batch[(bits[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) > 0]
-            batch = batch.drop_duplicates("text_key")
-            for start in range(0, len(batch), 1000):
-                yield _sets(batch.iloc[start : start + 1000], words, 1.0)
-
-    found = texts.mapInPandas(run, "text_key bigint, n_shingles bigint, node bigint, shingles array<bigint>")
-    return found.join(wanted, ["node", "text_key"]).dropDuplicates(["node"]).select("node", "copies", "n_shingles", "shingles")
+    """``node``, ``copies``, ``n_shingles`` and all ``shingles`` of the nodes in ``wanted`` (``node``, ``copies``, ``text_key``)."""
+    found = rows_of(texts, wanted.select("text_key"), "text_key").dropDuplicates(["text_key"])
+    return sampled_sets(found, words, 1.0).join(wanted, ["node", "text_key"]).select("node", "copies", "n_shingles", "shingles")
 
 
 def rare_prefixes(sets: DataFrame, threshold: float, orders: int) -> DataFrame:
-    """``node`` and ``prefixes``: for each order, the shingles of the node's prefix that other nodes have too."""
-    rows = sets.select("node", "n_shingles", F.explode("shingles").alias("s"))
-    common = rows.groupBy("s").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rows.join(common, "s").groupBy("node", "n_shingles").agg(F.collect_list("n").alias("n"), F.collect_list("s").alias("s"))
+    """The nodes that share a prefix shingle with others: ``node``, ``copies``, ``n_shingles``, ``shared`` and ``prefixes``.
+
+    ``shared`` are the node's shingles that other nodes have too, ``prefixes`` those of them in each order's prefix.
+    """
+    rows = sets.select("node", F.explode("shingles").alias("s"))
+    common = rows.groupBy("s").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
+    shared = rows.join(common, "s").groupBy("node").agg(F.collect_list("n").alias("n"), F.collect_list("s").alias("shared"))
 
     @F.pandas_udf("array<array<bigint>>")
     def first(size: pd.Series, counts: pd.Series, shingles: pd.Series) -> pd.Series:
@@ -93,11 +80,12 @@ def rare_prefixes(sets: DataFrame, threshold: float, orders: int) -> DataFrame:
             out.append([s[np.lexsort((key, n))[: max(0, length)]] for key in keys])
         return pd.Series(out)
 
-    prefixes = shared.select("node", first("n_shingles", "n", "s").alias("prefixes"))
+    sized = shared.join(sets.select("node", "copies", "n_shingles"), "node")
+    prefixes = sized.select("node", "copies", "n_shingles", "shared", first("n_shingles", "n", "shared").alias("prefixes"))
     return prefixes.where(F.size(F.get("prefixes", F.lit(0))) > 0)
 
 
-def cells(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+def cells(prefixes: DataFrame) -> DataFrame:
     """The nodes to compare, dealt to the block pairs (``home``, ``lower``, ``upper``) of their cells.
 
     The home of a prefix shingle is its smallest node. ``homed`` has the node's shingles with this home.
@@ -111,7 +99,7 @@ def cells(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
     members = members.withColumn("other", F.explode(others)).select(
         "home", F.least("side", "other").alias("lower"), F.greatest("side", "other").alias("upper"), "node", "side", "homed"
     )
-    return members.join(sets.select("node", "copies", "shingles"), "node").join(prefixes, "node")
+    return members.join(prefixes, "node")
 
 
 class _Laid:
@@ -127,21 +115,20 @@ class _Laid:
 
 
 def compare(members: list[tuple], within: bool, threshold: float) -> list[tuple[int, int, int]]:
-    """Compare the members (node, side, homed, copies, shingles, prefixes) of one block pair.
+    """Compare the members (node, side, homed, copies, n_shingles, shared, prefixes) of one block pair.
 
     Gives links (a, b, 0) that connect whatever is linked, and (a, a, partners) with the number of documents
     that each node is linked to here.
     """
-    node, side, homed, copies, sets, prefixes = map(list, zip(*members))
-    n, side, copies = len(node), np.array(side), np.array(copies)
+    node, side, homed, copies, sizes, sets, prefixes = map(list, zip(*members))
+    n, side, copies, sizes = len(node), np.array(side), np.array(copies), np.array(sizes)
     names = np.unique(np.concatenate(sets))
     whole, heads = _Laid(sets, names), [_Laid([p[k] for p in prefixes], names) for k in range(len(prefixes[0]))]
     here, flag = np.zeros(len(names) + 1, bool), np.zeros(len(names), np.int64)
     here[np.searchsorted(names, np.concatenate(homed))] = True
     links, root, partners = [], np.arange(n), np.zeros(n, np.int64)
     for i in range(n - 1):
-        size = whole.sizes[i]
-        fit = np.minimum(size, whole.sizes) >= threshold * np.maximum(size, whole.sizes) - 1e-9
+        fit = np.minimum(sizes[i], sizes) >= threshold * np.maximum(sizes[i], sizes) - 1e-9
         fit[: i + 1] = False
         if not within:
             fit &= side != side[i]
@@ -158,7 +145,7 @@ def compare(members: list[tuple], within: bool, threshold: float) -> list[tuple[
         flag[whole.of(i)] = 1
         both = np.add.reduceat(flag[whole.values], whole.firsts)[others] if 4 * len(others) > n else np.array([flag[whole.of(j)].sum() for j in others])
         flag[whole.of(i)] = 0
-        near = others[both >= threshold * (size + whole.sizes[others] - both) - 1e-9]
+        near = others[both >= threshold * (sizes[i] + sizes[others] - both) - 1e-9]
         partners[i] += copies[near].sum()
         partners[near] += copies[i]
         for j in near:
@@ -170,7 +157,7 @@ def compare(members: list[tuple], within: bool, threshold: float) -> list[tuple[
 
 def cell_links(dealt: DataFrame, threshold: float) -> DataFrame:
     """The outcome of ``compare`` for every block pair: ``a``, ``b`` and ``partners``."""
-    columns = ["node", "side", "homed", "copies", "shingles", "prefixes"]
+    columns = ["node", "side", "homed", "copies", "n_shingles", "shared", "prefixes"]
     place = ["home", "lower", "upper"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,7 +189,7 @@ def link_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, orders:
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    sampled = sampled_sets(texts, words, min(1.0, 1.6 * (1 - threshold))).checkpoint()
+    sampled = sampled_sets(texts, words, min(1.0, 2 * (1 - threshold))).checkpoint()
     nodes = sampled.where("n_shingles > 0").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
 
     parts = sampled.join(nodes.select("node", "text_key"), ["node", "text_key"], "left_semi")
@@ -213,7 +200,7 @@ def link_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, orders:
     wanted = nodes.join(size, "node").join(alone, "node", "left").where(chance).select("node", "copies", "text_key").checkpoint()
 
     sets = full_sets(texts, words, wanted).checkpoint()
-    found = cell_links(cells(sets, rare_prefixes(sets, threshold, orders).checkpoint()), threshold).checkpoint()
+    found = cell_links(cells(rare_prefixes(sets, threshold, orders).checkpoint()), threshold).checkpoint()
     roots = connected_components(found.where("a != b").select("a", "b"))
     partners = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     labels = nodes.select("node", "copies").join(roots, "node", "left").join(partners, "node", "left")
