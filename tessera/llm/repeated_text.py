@@ -26,11 +26,10 @@ GRAM = 16
 TOGETHER = 2048
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First start, end of starts, mark hash and content hash of every stretch of ``data``, in order."""
+def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First start, end of starts, place of the mark, its hash and the content hash of every stretch of ``data``, in order."""
     if len(data) < length:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return (np.zeros(0, np.int64),) * 5
     at = np.arange(len(data) - GRAM + 1)
     grams = range_hashes(data, at, at + GRAM)
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
@@ -44,7 +43,7 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     first = np.flatnonzero(np.diff(place, prepend=-1))
     end = np.append(first[1:], len(place))
     content = range_hashes(data, first, end - 1 + length)
-    return first, end, grams[place[first]].view(np.int64), content.view(np.int64)
+    return first, end, place[first], grams[place[first]].view(np.int64), content.view(np.int64)
 
 
 def _bytes(content: bytes | None) -> np.ndarray:
@@ -52,15 +51,33 @@ def _bytes(content: bytes | None) -> np.ndarray:
 
 
 def marks(texts: DataFrame, length: int) -> DataFrame:
-    """``text_key``, ``mark`` and ``stretch`` (its content hash) of all stretches of all texts."""
+    """``text_key``, ``mark``, ``stretch`` (its content hash), ``left`` and ``right`` of all stretches of all texts.
+
+    A string of ``length`` bytes reaches over half its length to the left or to the right of its mark. ``left`` and ``right``
+    hash these halves, so stretches without an equal half have no string in common. For a half that
+    no string of the stretch can hold they repeat ``stretch``.
+    """
+    half = (length + GRAM) // 2
+
+    def found(content: bytes | None) -> tuple[np.ndarray, ...]:
+        data = _bytes(content)
+        first, end, place, mark, stretch = stretches(data, length)
+        if not len(first):
+            return mark, stretch, mark, mark
+        sides = []
+        for start, there in ((place + GRAM - half, place + GRAM - half >= first), (place, place + half <= end - 1 + length)):
+            start = np.where(there, start, 0)
+            sides.append(np.where(there, range_hashes(data, start, start + half).view(np.int64), stretch))
+        return mark, stretch, *sides
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, found = batch["text_key"].to_numpy(), [stretches(_bytes(c), length) for c in batch["content"]]
-            columns = [np.concatenate([f[k] for f in found]) if found else [] for k in (2, 3)]
-            yield pd.DataFrame({"text_key": np.repeat(keys, [len(f[0]) for f in found]), "mark": columns[0], "stretch": columns[1]})
+            parts = [found(c) for c in batch["content"]]
+            if parts:
+                columns = {name: np.concatenate([p[k] for p in parts]) for k, name in enumerate(("mark", "stretch", "left", "right"))}
+                yield pd.DataFrame({"text_key": np.repeat(batch["text_key"].to_numpy(), [len(p[0]) for p in parts]), **columns})
 
-    return texts.mapInPandas(run, "text_key bigint, mark bigint, stretch bigint")
+    return texts.mapInPandas(run, "text_key bigint, mark bigint, stretch bigint, left bigint, right bigint")
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
@@ -71,7 +88,7 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
             rows = []
             for content, asked in zip(batch["content"], batch["asked"]):
                 data, parts = _bytes(content), {a["stretch"]: a["parts"] for a in asked}
-                for first, end, mark, stretch in zip(*stretches(data, length)):
+                for first, end, _, mark, stretch in zip(*stretches(data, length)):
                     if n := parts.pop(stretch, 0):
                         at = np.arange(end - first)
                         hashes = range_hashes(data[first : end - 1 + length], at, at + length)
@@ -79,7 +96,7 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
                         for k in range(n):
                             here = part == k
                             if here.any():
-                                rows.append((mark, k, stretch, at[here].astype(np.int32).tobytes(), hashes[here].tobytes()))
+                                rows.append((mark, k, stretch, at[here].astype(np.int32).tobytes() if n > 1 else b"", hashes[here].tobytes()))
             yield pd.DataFrame(rows, columns=["mark", "part", "stretch", "at", "hashes"])
 
     return texts.mapInPandas(run, "mark bigint, part int, stretch bigint, at binary, hashes binary")
@@ -94,8 +111,8 @@ def _matched(strings: DataFrame) -> DataFrame:
             hashes = np.frombuffer(b"".join(h for _, _, h in group), np.uint64)
             _, back, count = np.unique(hashes, return_inverse=True, return_counts=True)
             again, first = count[back] > 1, 0
-            for stretch, at, _ in group:
-                at = np.frombuffer(at, np.int32)
+            for stretch, at, own in group:
+                at = np.frombuffer(at, np.int32) if at else np.arange(len(own) // 8, dtype=np.int32)
                 found = at[again[first : first + len(at)]]
                 first += len(at)
                 if len(found):
@@ -121,7 +138,7 @@ def _removed(content: bytes, found: dict[int, list | None], length: int) -> np.n
     """Starts and ends of the maximal runs of repeated bytes."""
     data = _bytes(content)
     edges = np.zeros(len(data) + 1, np.int64)
-    for first, end, _, stretch in zip(*stretches(data, length)):
+    for first, end, _, _, stretch in zip(*stretches(data, length)):
         if stretch in found:
             parts = found[stretch]
             if parts is None:
@@ -148,16 +165,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     key = F.xxhash64(F.coalesce(text, F.lit("")))
     texts = docs.select(key.alias("text_key"), F.col(text).cast("binary").alias("content"))
     placed = marks(texts, length).checkpoint()
-    kinds = placed.groupBy("mark", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key"))
+    kinds = placed.groupBy("mark", "stretch", "left", "right").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key"))
     shared = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    asked = kinds.join(shared, "mark").groupBy("text_key").agg(
-        F.collect_list(F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"))).alias("asked")
-    )
+    rivals = kinds.join(shared, "mark").select("text_key", "stretch", "kinds", F.explode(F.array_distinct(F.array("left", "right"))).alias("half"))
+    halves = rivals.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    part = F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"))
+    asked = rivals.join(halves, "half").groupBy("text_key").agg(F.collect_set(part).alias("asked"))
     matched = _matched(_strings(rows_of(texts, asked.checkpoint(), "text_key"), length))
     some = matched.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     whole = kinds.where("n > 1").select("stretch", F.lit(None).cast("array<binary>").alias("all"))
     known = some.join(whole.withColumn("whole", F.lit(True)), "stretch", "full").select("stretch", F.when(F.col("whole").isNull(), F.col("at")).alias("at"))
-    found = placed.distinct().join(known, "stretch").groupBy("text_key").agg(F.collect_list(F.struct("stretch", "at")).alias("found"))
+    found = placed.select("text_key", "stretch").distinct().join(known, "stretch").groupBy("text_key").agg(F.collect_list(F.struct("stretch", "at")).alias("found"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
