@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One or two digits for month and day, four for the year.
-DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole decimal integer, optionally negative; range is checked by the cast to BIGINT.
-WHOLE_INTEGER = r"^-?[0-9]+$"
+WHOLE_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -62,10 +62,13 @@ def first_centres(vectors: DataFrame, n: int = 10, key: str = "movie_id", col: s
 
 
 def cluster_members(assigned: DataFrame, items: DataFrame, per_cluster: int = 5, key: str = "movie_id") -> DataFrame:
-    """Up to ``per_cluster`` members of each cluster, lowest ids first, joined to their items."""
+    """Up to ``per_cluster`` members of each cluster, lowest ids first, with their items.
+
+    Vectors without an item row are left out before the cut, so they take no place."""
     w = Window.partitionBy("cluster").orderBy(key)
-    firsts = assigned.select("cluster", key).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_cluster)
-    return firsts.join(items, key, "left").select("cluster", F.col("rank").cast("int"), key, "title", "genres")
+    known = assigned.select("cluster", key).join(items, key)
+    firsts = known.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_cluster)
+    return firsts.select("cluster", F.col("rank").cast("int"), key, "title", "genres")
 
 
 def report_lines(members: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def genre_listing(movies: DataFrame, suffix: str = "", sep: str = "|") -> DataFr
 def first_movies_per_genre(movies: DataFrame, n: int = 5) -> DataFrame:
     """The first n movies by id of each genre name: ``genre, rank, movie_id, title``."""
     w = Window.partitionBy("genre").orderBy("movie_id")
-    pairs = movie_genres(movies).join(movies.select("movie_id", "title"), "movie_id")
+    pairs = movies.select("movie_id", "title", F.explode(F.array_distinct(name_list("genres"))).alias("genre"))
     return (
         pairs.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
@@ -335,7 +335,7 @@ def _collapse(rows: DataFrame) -> DataFrame:
         "user_id",
         "movie_id",
         F.pmod(F.col("best"), F.lit(8)).cast("int").alias("rating"),
-        F.floor(F.col("best") / F.lit(8)).cast("bigint").alias("rated_at"),
+        F.shiftright("best", 3).alias("rated_at"),
         F.col("n_events").cast("bigint"),
     )
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
-from tessera.session import complete_children, latest_attempt, run_dir, write_lines, write_once
+from tessera.session import complete_children, run_dir, write_lines, write_table
 from tessera.sources.tables import load
 
 
@@ -126,19 +128,28 @@ def rating_quality_report_job(spark, data_dir) -> DataFrame:
 def latest_ratings_job(spark, data_dir, table_dir=None) -> DataFrame:
     """Merge the rating events into the current-rating table kept under ``table_dir``.
 
-    The table is versioned: each run reads the newest finished version ``v=<n>-<attempt>`` (if
-    any), upserts the events by (user_id, movie_id) and writes version n+1, which it returns.
-    Older versions stay in place for readers still using them.
+    The table is versioned: each run reads the newest finished version ``v=<n>-<id>`` (if any),
+    upserts the events of source files that no earlier run has taken, by (user_id, movie_id), and writes version
+    n+1, which it returns. ``files-<id>`` lists the files that a version holds, so a run without new
+    files changes nothing. Older versions stay in place for readers still using them.
     """
     (ratings,) = _t(spark, data_dir, "movie_ratings")
     base = table_dir or run_dir(spark, "latest_ratings")
     done = complete_children(spark, base, "v=")
-    version = max((int(n[2:].split("-")[0]) for n in done), default=0)
-    updates = r.latest_events(ratings)
-    if version:
-        current = latest_attempt(spark, base, f"v={version:06d}")
-        updates = r.upsert_latest(current, updates)
-    return write_once(updates, base, f"v={version + 1:06d}")
+    files = set(ratings.inputFiles())
+    if not done:
+        version, updates = 0, r.latest_events(ratings)
+    else:
+        version, last = int(done[-1][2:].split("-")[0]), done[-1].split("-", 1)[1]
+        current = spark.read.parquet(f"{base}/{done[-1]}")
+        taken = {row[0] for row in spark.read.parquet(f"{base}/files-{last}").collect()}
+        if files <= taken:
+            return current
+        updates = r.upsert_latest(current, r.latest_events(spark.read.parquet(*sorted(files - taken))))
+        files |= taken
+    run = uuid.uuid4().hex[:12]
+    write_table(spark.createDataFrame([(f,) for f in sorted(files)], "file string"), f"{base}/files-{run}")
+    return write_table(updates, f"{base}/v={version + 1:06d}-{run}")
 
 
 def approx_distinct_raters_per_movie_job(spark, data_dir) -> DataFrame:

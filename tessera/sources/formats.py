@@ -133,7 +133,7 @@ def read_dense_matrix(spark: SparkSession, path: str, width: int = 40) -> tuple[
     mid = whole_integer(F.get(F.col("f"), 0))
     vals = F.transform(F.slice(F.col("f"), 2, width + 1), lambda x: x.try_cast("double"))
     checked = lines.select("value", "f", mid.alias("movie_id"), vals.alias("features"))
-    good = (F.size("f") == width + 1) & F.col("movie_id").isNotNull() & F.forall("features", lambda x: x.isNotNull())
+    good = (F.size("f") == width + 1) & F.col("movie_id").isNotNull() & F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
     checked = checked.withColumn("ok", good)
     rows = checked.where("ok").select("movie_id", "features")
     rejects = checked.where(~F.col("ok")).select(
@@ -158,7 +158,7 @@ def read_labelled(spark: SparkSession, path: str, n_features: int = 9) -> tuple[
     feats = [f"f{i}" for i in range(1, n_features + 1)]
     complete = F.col("_corrupt").isNull() & F.col("sample_id").isNotNull() & F.col("label").isNotNull()
     for c in feats:
-        complete = complete & F.col(c).isNotNull()
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
     negative = F.lit(False)
     for c in feats:
         negative = negative | (F.col(c) < 0)

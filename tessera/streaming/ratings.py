@@ -96,22 +96,24 @@ def clean(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).where(F.col("status") == "clean").select("user_id", "movie_id", "rating", "rated_at")
 
 
-def _upsert_batch(table_dir: str):
+def _write_changes(table_dir: str):
+    """Keep the rows that each micro-batch changed in a folder of their own, written once."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        name = f"v={batch_id:09d}"
-        if complete_children(spark, table_dir, f"{name}-"):
-            return  # this batch was applied before a restart
-        done = [n for n in complete_children(spark, table_dir, "v=") if n < name]
-        updates = batch.select("movie_id", "n_ratings", "rating_sum")
-        if done:
-            current = spark.read.parquet(f"{table_dir}/{done[-1]}")
-            updates = current.join(updates.select("movie_id"), "movie_id", "left_anti").unionByName(updates)
-        write_once(updates, table_dir, name)
+        name = f"b={batch_id:09d}"
+        if not complete_children(batch.sparkSession, table_dir, f"{name}-"):  # else it was applied before a restart
+            write_once(batch, table_dir, name)
 
     return apply
 
 
+def _changes(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    done = complete_children(spark, table_dir, "b=")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table_dir.rstrip('/')}/{name}" for name in done))
+
+
 def run_movie_averages(
     spark: SparkSession,
     source_dir: str,
@@ -123,8 +125,8 @@ def run_movie_averages(
     """Keep running count and star sum per movie over valid rows, upserted into ``table_dir``.
 
     The aggregation state is checkpointed; every micro-batch emits the movies it changed
-    (update mode) and ``foreachBatch`` writes a new version of the table with those rows
-    replaced. A batch replayed after a restart finds its version already written and skips.
+    (update mode) and ``foreachBatch`` writes these rows only. A batch replayed after a restart
+    finds its rows already written and skips.
     """
     _launch(_averages_writer(spark, source_dir, table_dir, checkpoint_dir, file_glob, max_files_per_trigger), None).awaitTermination()
 
@@ -134,7 +136,7 @@ def _averages_writer(spark, source_dir, table_dir, checkpoint_dir, file_glob, ma
         (F.col("rating") >= 1) & (F.col("rating") <= 5)
     )
     agg = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-    return agg.writeStream.outputMode("update").foreachBatch(_upsert_batch(table_dir)).option("checkpointLocation", checkpoint_dir)
+    return agg.writeStream.outputMode("update").foreachBatch(_write_changes(table_dir)).option("checkpointLocation", checkpoint_dir)
 
 
 def start_movie_averages(
@@ -151,13 +153,19 @@ def start_movie_averages(
 
 
 def movie_averages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of the running-average table: ``movie_id, n_ratings, avg_rating``
-    (empty before the first batch with valid rows)."""
-    done = complete_children(spark, table_dir, "v=")
-    if not done:
-        return spark.createDataFrame([], "movie_id bigint, n_ratings bigint, avg_rating double")
-    cur = spark.read.parquet(f"{table_dir.rstrip('/')}/{done[-1]}")
-    return cur.select("movie_id", F.col("n_ratings").cast("bigint"), (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+    """The running averages as of the last micro-batch: ``movie_id, n_ratings, avg_rating``.
+
+    Counts only grow, so a movie's newest row is the one with the largest count.
+    """
+    rows = _changes(spark, table_dir, "movie_id bigint, n_ratings bigint, rating_sum bigint")
+    newest = rows.groupBy("movie_id").agg(F.max("n_ratings").alias("n_ratings"), F.max_by("rating_sum", "n_ratings").alias("rating_sum"))
+    return newest.select("movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+
+
+def daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The daily counts as of the last micro-batch, open days included: ``day, movie_id, n_ratings``."""
+    rows = _changes(spark, table_dir, "day date, movie_id bigint, n_ratings bigint")
+    return rows.groupBy("day", "movie_id").agg(F.max("n_ratings").alias("n_ratings"))
 
 
 def run_daily_counts(
@@ -169,10 +177,10 @@ def run_daily_counts(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Daily rating counts per movie by event time, appended once each day closes.
+    """Daily rating counts per movie by event time; read them with ``daily_counts``.
 
-    The watermark trails the newest ``rated_at`` seen by ``lateness``, and a day is written once
-    the watermark passes its end. Rows older than the watermark are dropped; Spark judges lateness
+    Every micro-batch writes the counts that it changed, so days still open are there too. The
+    watermark trails the newest ``rated_at`` seen by ``lateness``; then a day's state goes. Rows older than the watermark are dropped; Spark judges lateness
     against the watermark as of the previous micro-batch, so a row is dropped once the watermark
     has been past it for a whole batch.
     """
@@ -187,7 +195,7 @@ def _daily_writer(spark, source_dir, out_dir, checkpoint_dir, lateness, file_glo
     # The UTC calendar day of the window, whatever the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
     out = counts.select(day.alias("day"), "movie_id", "n_ratings")
-    return out.writeStream.format("parquet").outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+    return out.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)).option("checkpointLocation", checkpoint_dir)
 
 
 def start_daily_counts(
