@@ -17,13 +17,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts whose ids a task holds at the same time.
+TEXTS_AT_ONCE = 256
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable characters by which byte-level vocabulary files write the 256 bytes."""
@@ -61,7 +66,7 @@ class Codec:
         self.engine = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.lookahead = sufficient_lookahead(pairs)
-        self.chunk = max(chunk, 4 * self.lookahead)
+        self.chunk = max(chunk, 16 * self.lookahead)
         self.pieces = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
 
     def encode(self, text: str) -> Iterator[list[int]]:
@@ -130,11 +135,22 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     their ids; none are added. Null and empty texts have no tokens. Rows, ids and other columns stay as they are.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.concatenate([np.zeros(0, np.int32), *(np.array(part, np.int32) for part in codec(tokenizer).encode(t or ""))]))
-
-    return docs.drop("token_ids", "n_tokens").withColumn("token_ids", ids(F.col(text))).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    docs = docs.drop("token_ids", "n_tokens")
+    at, names = docs.columns.index(text), [*docs.columns, "token_ids", "n_tokens"]
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                found = [[np.array(part, np.int32) for part in codec(tokenizer).encode(t or "")] for t in rows.column(at).to_pylist()]
+                sizes = np.array([sum(map(len, parts)) for parts in found], np.int64)
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                values = np.concatenate([np.zeros(0, np.int32), *(part for parts in found for part in parts)])
+                ids = pa.ListArray.from_arrays(ends, values)
+                yield pa.RecordBatch.from_arrays([*rows.columns, ids, pa.array(sizes)], names=names)
+
+    return docs.mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
