@@ -19,6 +19,8 @@ from pyspark.sql.types import BinaryType
 
 TEXTS = "bytes bigint, sha binary, content binary, keep_id bigint, n bigint"
 OWNERS = "sha binary, keep_id bigint, n bigint"
+#: Stands for a null id, below all others.
+NO_ID = -(1 << 63)
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -34,7 +36,7 @@ def _common(a: bytes, b: bytes) -> int:
 
 
 class RadixTrie:
-    """A compressed trie of byte strings; each end node holds the largest id (None below all) and a row count.
+    """A compressed trie of byte strings; each end node holds the largest id and a row count.
 
     A node is a list of its label, its children by first byte, and its end value or None.
     """
@@ -43,7 +45,7 @@ class RadixTrie:
         self.root: list = [b"", {}, None]
         self.held = 0
 
-    def insert(self, content: bytes, owner: int | None, n: int = 1) -> None:
+    def insert(self, content: bytes, owner: int, n: int = 1) -> None:
         node, at = self.root, 0
         while at < len(content):
             child = node[1].get(content[at])
@@ -58,13 +60,9 @@ class RadixTrie:
                 node[1][content[at]] = child = upper
                 self.held += 200
             node, at = child, at + len(child[0])
-        old = node[2]
-        if old is None:
-            node[2] = (owner, n)
-        else:
-            node[2] = (old[0] if owner is None else owner if old[0] is None else max(old[0], owner), old[1] + n)
+        node[2] = (owner, n) if node[2] is None else (max(node[2][0], owner), node[2][1] + n)
 
-    def _walk(self, node: list, before: bytes) -> Iterator[tuple[bytes, int | None, int]]:
+    def _walk(self, node: list, before: bytes) -> Iterator[tuple[bytes, int, int]]:
         stack = [(node, before)]
         while stack:
             node, before = stack.pop()
@@ -73,12 +71,12 @@ class RadixTrie:
                 yield content, *node[2]
             stack += [(child, content) for child in node[1].values()]
 
-    def take_all(self) -> Iterator[tuple[bytes, int | None, int]]:
+    def take_all(self) -> Iterator[tuple[bytes, int, int]]:
         """Every string with its value; the trie is empty afterwards."""
         node, self.root, self.held = self.root, [b"", {}, None], 0
         yield from self._walk(node, b"")
 
-    def take_largest(self) -> Iterator[tuple[bytes, int | None, int]]:
+    def take_largest(self) -> Iterator[tuple[bytes, int, int]]:
         """The strings of the root's largest subtree, which leaves the trie."""
         size = lambda node: len(node[0]) + 200 + sum(len(c[0]) + 200 for c in node[1].values())
         key = max(self.root[1], key=lambda k: size(self.root[1][k]))
@@ -87,10 +85,6 @@ class RadixTrie:
         yield from taken
 
 
-def _id(value) -> int | None:
-    return None if pd.isna(value) else int(value)
-
-
 def _fold(trie_bytes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(found) -> Iterator[pd.DataFrame]:
@@ -105,12 +99,12 @@ def _fold(trie_bytes: int):
                 yield frame(part)
 
         def frame(part: list) -> pd.DataFrame:
-            return pd.DataFrame(part, columns=["bytes", "sha", "content", "keep_id", "n"]).astype({"keep_id": "Int64"})
+            return pd.DataFrame(part, columns=["bytes", "sha", "content", "keep_id", "n"])
 
         trie = RadixTrie()
         for batch in batches:
             for owner, content in zip(batch["id"].tolist(), batch["content"].tolist()):
-                trie.insert((content or b"").lower(), _id(owner))
+                trie.insert((content or b"").lower(), owner)
                 while trie.held > trie_bytes:
                     yield from rows(trie.take_largest())
         yield from rows(trie.take_all())
@@ -122,14 +116,14 @@ def _own(trie_bytes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def frame(found) -> pd.DataFrame:
             part = [(hashlib.sha256(content).digest(), owner, n) for content, owner, n in found]
-            return pd.DataFrame(part, columns=["sha", "keep_id", "n"]).astype({"keep_id": "Int64"})
+            return pd.DataFrame(part, columns=["sha", "keep_id", "n"])
 
         trie, last = RadixTrie(), None
         for batch in batches:
             for size, sha, content, owner, n in zip(*(batch[c].tolist() for c in ("bytes", "sha", "content", "keep_id", "n"))):
                 if trie.held > trie_bytes and (size, sha) != last:
                     yield frame(trie.take_all())
-                trie.insert(content, _id(owner), int(n))
+                trie.insert(content, owner, int(n))
                 last = (size, sha)
         yield frame(trie.take_all())
 
@@ -147,10 +141,10 @@ def text_owners(docs: DataFrame, id_col: str = "doc_id", text: str = "text", tri
 
     ``keep_id`` is the largest id among the text's rows, null when all are null.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).cast("binary").alias("content"))
+    rows = docs.select(F.coalesce(id_col, F.lit(NO_ID)).alias("id"), F.col(text).cast("binary").alias("content"))
     folded = rows.mapInPandas(_fold(trie_bytes), TEXTS)
     dealt = folded.repartition("bytes", "sha").sortWithinPartitions("bytes", "sha")
-    return dealt.mapInPandas(_own(trie_bytes), OWNERS)
+    return dealt.mapInPandas(_own(trie_bytes), OWNERS).withColumn("keep_id", F.nullif("keep_id", F.lit(NO_ID)))
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,7 +163,6 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_groups`` keeps, with all their columns."""
-    owners = text_owners(docs, id_col, text).select(F.col("sha").alias("_sha"), F.col("keep_id").alias("_keep"))
-    rows = docs.withColumn("_digest", text_digest(F.col(text).cast("binary")))
-    chosen = rows.join(owners, (F.col("_digest") == F.col("_sha")) & F.col(id_col).eqNullSafe(F.col("_keep")), "left_semi")
-    return chosen.dropDuplicates(["_digest"]).drop("_digest")
+    place = {"_digest": text_digest(F.col(text).cast("binary")), "_id": F.coalesce(id_col, F.lit(NO_ID))}
+    owners = text_owners(docs, id_col, text).select(F.col("sha").alias("_digest"), F.coalesce("keep_id", F.lit(NO_ID)).alias("_id"))
+    return docs.withColumns(place).join(owners, ["_digest", "_id"], "left_semi").dropDuplicates(["_digest", "_id"]).select(*docs.columns)
