@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.keyfilter import rows_of
 from tessera.llm.wordhash import range_hashes
-from tessera.session import shared_dir
+from tessera.session import run_dir, shared_dir, write_table
 
 GRAM = 16
 #: Stretches with one mark that are compared in one task; more are dealt by their strings' hashes.
@@ -54,7 +54,7 @@ def marks(texts: DataFrame, length: int) -> DataFrame:
     """``text_key``, ``mark``, ``stretch`` (its content hash), ``left`` and ``right`` of all stretches of all texts.
 
     A string of ``length`` bytes reaches over half its length to the left or to the right of its mark. ``left`` and ``right``
-    hash these halves, so stretches without an equal half have no string in common. For a half that
+    hash these halves in 32 bits, so stretches of one mark without an equal half have no string in common. For a half that
     no string of the stretch can hold they repeat ``stretch``.
     """
     half = (length + GRAM) // 2
@@ -63,11 +63,11 @@ def marks(texts: DataFrame, length: int) -> DataFrame:
         data = _bytes(content)
         first, end, place, mark, stretch = stretches(data, length)
         if not len(first):
-            return mark, stretch, mark, mark
+            return mark, stretch, mark.astype(np.int32), mark.astype(np.int32)
         sides = []
         for start, there in ((place + GRAM - half, place + GRAM - half >= first), (place, place + half <= end - 1 + length)):
             start = np.where(there, start, 0)
-            sides.append(np.where(there, range_hashes(data, start, start + half).view(np.int64), stretch))
+            sides.append(np.where(there, range_hashes(data, start, start + half).view(np.int64), stretch).astype(np.int32))
         return mark, stretch, *sides
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,7 +77,7 @@ def marks(texts: DataFrame, length: int) -> DataFrame:
                 columns = {name: np.concatenate([p[k] for p in parts]) for k, name in enumerate(("mark", "stretch", "left", "right"))}
                 yield pd.DataFrame({"text_key": np.repeat(batch["text_key"].to_numpy(), [len(p[0]) for p in parts]), **columns})
 
-    return texts.mapInPandas(run, "text_key bigint, mark bigint, stretch bigint, left bigint, right bigint")
+    return texts.mapInPandas(run, "text_key bigint, mark bigint, stretch bigint, left int, right int")
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
@@ -164,13 +164,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     shared_dir(docs.sparkSession)
     key = F.xxhash64(F.coalesce(text, F.lit("")))
     texts = docs.select(key.alias("text_key"), F.col(text).cast("binary").alias("content"))
-    placed = marks(texts, length).checkpoint()
+    placed = write_table(marks(texts, length), run_dir(docs.sparkSession, "marks"))
     kinds = placed.groupBy("mark", "stretch", "left", "right").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key"))
     shared = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    rivals = kinds.join(shared, "mark").select("text_key", "stretch", "kinds", F.explode(F.array_distinct(F.array("left", "right"))).alias("half"))
-    halves = rivals.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rivals = kinds.join(shared, "mark").select("mark", "text_key", "stretch", "kinds", F.explode(F.array_distinct(F.array("left", "right"))).alias("half"))
+    halves = rivals.groupBy("mark", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     part = F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"))
-    asked = rivals.join(halves, "half").groupBy("text_key").agg(F.collect_set(part).alias("asked"))
+    asked = rivals.join(halves, ["mark", "half"]).groupBy("text_key").agg(F.collect_set(part).alias("asked"))
     matched = _matched(_strings(rows_of(texts, asked.checkpoint(), "text_key"), length))
     some = matched.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     whole = kinds.where("n > 1").select("stretch", F.lit(None).cast("array<binary>").alias("all"))
