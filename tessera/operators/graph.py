@@ -78,12 +78,13 @@ def co_listed_pairs(sets: DataFrame, targets) -> DataFrame:
     ).where(F.col("other_id") != F.col("user_id"))
 
 
-def recommend_friends(sets: DataFrame, targets) -> DataFrame:
+def recommend_friends(sets: DataFrame, targets, top_n: int | None = None) -> DataFrame:
     """Candidates of each target: ids co-listed with it in some set but not in its own set.
 
     ``user_id, candidate_id, mutual_count`` where the count is the number of listing members.
     Partial aggregation runs before the shuffle; the anti-join reads only the targets' own sets.
-    ``targets`` is a list of ids or a DataFrame with a ``user_id`` column.
+    ``targets`` is a list of ids or a DataFrame with a ``user_id`` column. ``top_n`` keeps the candidates
+    with the highest counts of each target, the smaller ids on a tie.
     """
     counts = (
         co_listed_pairs(sets, targets)
@@ -95,7 +96,11 @@ def recommend_friends(sets: DataFrame, targets) -> DataFrame:
     else:
         own_sets = sets.where(F.col("user_id").isin(_target_array(targets)[1]))
     own = friend_edges(own_sets).select("user_id", F.col("friend_id").alias("candidate_id"))
-    return counts.join(own, ["user_id", "candidate_id"], "left_anti")
+    found = counts.join(own, ["user_id", "candidate_id"], "left_anti")
+    if top_n is None:
+        return found
+    w = Window.partitionBy("user_id").orderBy(F.desc("mutual_count"), F.asc("candidate_id"))
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).drop("rank")
 
 
 def recommend_report_lines(sets: DataFrame, targets) -> DataFrame:
@@ -335,6 +340,53 @@ def dangling_references(edges: DataFrame, lists: DataFrame, profiles: DataFrame)
     return edges.join(flagged, "friend_id").select("user_id", "friend_id", "missing")
 
 
+def distances_from(sets: DataFrame, source: int) -> DataFrame:
+    """Fewest friendship steps from ``source`` to every id it reaches: ``user_id, distance``.
+
+    Breadth-first along the direction of the lists, one step for all members of a level at a time. Each
+    level is checkpointed, so a step reads the lists and the ids reached so far and repeats no earlier one.
+    """
+    spark = sets.sparkSession
+    shared_dir(spark)
+    sets = sets.where(F.size("friends") > 0).select("user_id", "friends").checkpoint()
+    level = spark.range(1).select(F.lit(int(source)).cast("bigint").alias("user_id"), F.lit(0).alias("distance"))
+    reached, steps = level, 0
+    while steps == 0 or not level.isEmpty():
+        steps += 1
+        met = sets.join(level.select("user_id"), "user_id", "left_semi").select(F.explode("friends").alias("user_id")).distinct()
+        level = met.join(reached, "user_id", "left_anti").withColumn("distance", F.lit(steps)).checkpoint()
+        reached = reached.unionByName(level)
+        if steps % 10 == 0:
+            reached = reached.checkpoint()
+    return reached
+
+
+def influence(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """How central every member is, as the long-run share of a walk along friend lists: ``user_id, score``.
+
+    The walk follows a random friend with probability ``damping`` and otherwise, or where there is no
+    friend, goes on at any member. Scores sum to 1. Steps are repeated until none changes a score by more than
+    ``tolerance`` of it; changes shrink by ``damping`` a step or faster, which bounds what is still missing. Only two
+    numbers a step reach the driver. Ids that occur only in lists are members too.
+    """
+    shared_dir(sets.sparkSession)
+    lists = sets.where(F.size("friends") > 0).select("user_id", "friends").checkpoint()
+    ids = sets.select("user_id").unionByName(friend_edges(lists).select(F.col("friend_id").alias("user_id"))).distinct().checkpoint()
+    n = ids.count()
+    scores, change = ids.withColumn("score", F.lit(1.0 / max(n, 1))), 1.0 if n else 0.0
+    while change > tolerance:
+        given = lists.join(scores, "user_id").select(
+            F.explode("friends").alias("user_id"), (F.col("score") * damping / F.size("friends")).alias("flow"), F.lit(0.0).alias("old")
+        )
+        kept = scores.select("user_id", F.lit(0.0).alias("flow"), F.col("score").alias("old"))
+        flows = given.unionByName(kept).groupBy("user_id").agg(F.sum("flow").alias("flow"), F.sum("old").alias("old")).checkpoint()
+        # What no list passes on is spread evenly over all members.
+        rest = (1.0 - flows.agg(F.sum("flow")).first()[0]) / n
+        scores = flows.select("user_id", (F.col("flow") + rest).alias("score"), "old")
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+    return scores.select("user_id", "score")
+
+
 def degree_distribution(sets: DataFrame) -> DataFrame:
     """How many members have each number of friends: ``degree, n_members``."""
     return (

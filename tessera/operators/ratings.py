@@ -260,48 +260,41 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _metric(df: DataFrame, name: str, value: str) -> DataFrame:
-    return df.select(F.lit(name).alias("metric"), F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("n"))
-
-
 def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
     """Validation counts over the raw ratings, one ``metric, n`` row per check.
 
-    One pass gives the plain counts and the unknown-id counts (left joins to the distinct id
-    tables); repeated rows and re-rated pairs need their own groupings.
+    The ratings are read and shuffled once, by (rater, movie): equal rows and the stars of a pair then lie
+    together. Unknown ids are looked up for one row per pair and one row per movie.
     """
     known_users = raters.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
-    basic = (
-        ratings.join(known_users, "user_id", "left")
-        .join(known_movies, "movie_id", "left")
+    n = F.col("n")
+    pairs = (
+        ratings.repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "rating", "rated_at")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("user_id", "movie_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("rating").isNull()).alias("rating_null"),
-            F.count_if(F.col("rating").isNotNull() & ~_valid()).alias("rating_out_of_range"),
-            F.count_if(F.col("rated_at").isNull()).alias("rated_at_null"),
-            F.count_if(F.col("_user_known").isNull()).alias("unknown_user"),
-            F.count_if(F.col("_movie_known").isNull()).alias("unknown_movie"),
+            F.sum(n).alias("rows"),
+            F.sum(n - 1).alias("repeated_rows"),
+            F.sum(F.when(F.col("rating").isNull(), n)).alias("rating_null"),
+            F.sum(F.when(~_valid(), n)).alias("rating_out_of_range"),
+            F.sum(F.when(F.col("rated_at").isNull(), n)).alias("rated_at_null"),
+            F.when(F.min("rating") != F.max("rating"), 1).alias("rerated_pairs"),
         )
     )
-    repeated = (
-        ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.sum(F.col("c") - 1).alias("repeated_rows"))
-    )
-    rerated = (
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"))
-        .agg(F.count_if(F.col("lo") != F.col("hi")).alias("v"))
-    )
-    metrics = ["rows", "rating_null", "rating_out_of_range", "rated_at_null", "unknown_user", "unknown_movie"]
-    stacked = basic.select(
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("n")) for m in metrics])).alias("m")
-    ).select("m.metric", "m.n")
-    return stacked.unionByName(_metric(repeated, "repeated_rows", "repeated_rows")).unionByName(
-        _metric(rerated, "rerated_pairs", "v")
+    counted = ["rows", "repeated_rows", "rating_null", "rating_out_of_range", "rated_at_null", "rerated_pairs"]
+    by_movie = (
+        pairs.join(known_users, "user_id", "left")
+        .withColumn("unknown_user", F.when(F.col("_user_known").isNull(), F.col("rows")))
+        .groupBy("movie_id")
+        .agg(*[F.sum(c).alias(c) for c in [*counted, "unknown_user"]])
+        .join(known_movies, "movie_id", "left")
+        .withColumn("unknown_movie", F.when(F.col("_movie_known").isNull(), F.col("rows")))
     )
+    metrics = [*counted, "unknown_user", "unknown_movie"]
+    totals = by_movie.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in metrics])
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("n")) for c in metrics])).alias("m")).select("m.*")
 
 
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "n_events"]

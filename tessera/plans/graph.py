@@ -33,10 +33,12 @@ def friend_edges_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(g.friend_edges(sets), f"{out}/edges")
 
 
-def recommend_friends_job(spark: SparkSession, data_dir: str, targets: Iterable[int] = DEFAULT_TARGETS, out_dir: str | None = None) -> DataFrame:
-    """Friend candidates of the given targets with their co-listing counts, written as a table."""
+def recommend_friends_job(
+    spark: SparkSession, data_dir: str, targets: Iterable[int] = DEFAULT_TARGETS, out_dir: str | None = None, top_n: int | None = None
+) -> DataFrame:
+    """Friend candidates of the given targets (all, or the ``top_n`` of each) with their co-listing counts, written as a table."""
     out = out_dir or run_dir(spark, "recommend_friends")
-    return write_table(g.recommend_friends(_sets(spark, data_dir), targets), f"{out}/recommendations")
+    return write_table(g.recommend_friends(_sets(spark, data_dir), targets, top_n), f"{out}/recommendations")
 
 
 def recommend_friends_report_job(spark: SparkSession, data_dir: str, targets: Iterable[int] = DEFAULT_TARGETS, out_dir: str | None = None) -> DataFrame:
@@ -64,9 +66,9 @@ def mutual_friends_job(spark: SparkSession, data_dir: str, a: int = 3, b: int =
     return spark.read.schema("friend_id bigint").csv(f"{out}/mutual")
 
 
-def mutual_friend_details_job(spark: SparkSession, data_dir: str, a: int = 3, b: int = 11) -> DataFrame:
-    """Mutual friends of two members with their first names."""
-    return g.mutual_friend_details(_sets(spark, data_dir), load(spark, data_dir, "profiles"), a, b)
+def mutual_friend_details_job(spark: SparkSession, data_dir: str, a: int = 3, b: int = 11, columns: tuple[str, ...] = ("first_name",)) -> DataFrame:
+    """Mutual friends of two members with their first names, or other ``columns`` of their profiles."""
+    return g.mutual_friend_details(_sets(spark, data_dir), load(spark, data_dir, "profiles"), a, b, columns)
 
 
 def top_avg_friend_age_job(spark: SparkSession, data_dir: str, n: int = 20, as_of_year: int = 2016) -> DataFrame:
@@ -123,6 +125,16 @@ def dangling_friend_references_job(spark: SparkSession, data_dir: str) -> DataFr
     return g.dangling_references(g.friend_edges(g.friend_sets(lists)), lists, load(spark, data_dir, "profiles"))
 
 
+def degrees_of_separation_job(spark: SparkSession, data_dir: str, source: int = 1) -> DataFrame:
+    """How many friendship steps every member that ``source`` reaches is away from it."""
+    return g.distances_from(_sets(spark, data_dir), source)
+
+
+def member_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central every member is: listed by many members who are central themselves."""
+    return g.influence(_sets(spark, data_dir))
+
+
 def friend_degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of members per friend count."""
     return g.degree_distribution(_sets(spark, data_dir))

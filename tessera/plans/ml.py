@@ -183,10 +183,49 @@ def predict_ratings_job(
     pairs = ratings.groupBy("user_id", "movie_id").agg(
         F.max(F.when(valid, latest_key(F.coalesce("rated_at", F.lit(0)).alias("t"), "rating"))).alias("best")
     )
-    scored = als.score_pairs(pairs, users, movies).join(pairs, ["user_id", "movie_id"])
+    scored = als.score_pairs(pairs, users, movies, keep=("best",))
     return scored.select("user_id", "movie_id", F.pmod("best", F.lit(8)).cast("int").alias("rating"), "prediction")
 
 
+def predict_ratings_for_requests_job(spark: SparkSession, data_dir: str, iterations: int = 10, reg: float = 1.0, state_dir: str | None = None) -> DataFrame:
+    """Predicted stars for every row of ``rating_requests``: ``request_id, user_id, movie_id, prediction``.
+
+    The model is fitted to all valid ratings. A request whose rater or movie is null or has no valid
+    rating gets a null prediction; a pair asked for twice gets the same one twice.
+    """
+    state = state_dir or run_dir(spark, "als_requests")
+    users, movies = als.fit_als(spark, _valid(spark, data_dir), state, RANK, iterations, reg, init="modular")
+    asked = load(spark, data_dir, "rating_requests")
+    return als.score_pairs(asked, users, movies, keep=("request_id",)).select("request_id", "user_id", "movie_id", "prediction")
+
+
+def tune_rating_model_job(
+    spark: SparkSession, data_dir: str, regs: tuple[float, ...] = (0.1, 1.0, 10.0), iterations: int = 10, state_dir: str | None = None
+) -> DataFrame:
+    """Held-out error of the rating model for each ridge weight: ``reg, n_test, rmse, best``.
+
+    Six tenths of the (rater, movie) pairs train the model; all ratings of a pair fall on the same side.
+    Test ratings of a rater or movie without a training rating are left out. ``best`` marks the lowest
+    error, the smaller weight on a tie.
+    """
+    state = state_dir or run_dir(spark, "als_tuning")
+    side = F.pmod(F.pmod("user_id", F.lit(10007)) * 7919 + F.pmod("movie_id", F.lit(10007)) * 104729 + 11, F.lit(10007)) % 100
+    valid = _valid(spark, data_dir).withColumn("is_train", side < 60)
+    errors = None
+    for reg in regs:
+        users, movies = als.fit_als(spark, valid.where("is_train"), f"{state}/reg={reg}", RANK, iterations, reg, init="modular")
+        scored = als.score_pairs(valid.where("not is_train"), users, movies, keep=("rating",)).where("prediction is not null")
+        error = scored.agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"))
+        error = error.select(F.lit(float(reg)).alias("reg"), "n_test", "rmse")
+        errors = error if errors is None else errors.unionByName(error)
+    # One row per weight, so the rows fit in one array.
+    row = F.struct("rmse", "reg", "n_test")
+    ranked = errors.agg(F.collect_list(row).alias("rows"), F.min(F.when(F.col("rmse").isNotNull(), F.struct("rmse", "reg"))).alias("least"))
+    return ranked.select(F.explode("rows").alias("r"), "least").select(
+        "r.reg", "r.n_test", "r.rmse", F.coalesce(F.col("r.reg") == F.col("least.reg"), F.lit(False)).alias("best")
+    )
+
+
 def score_rating_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct valid (rater, movie) pair with the probe factors of known ids."""
     users = load(spark, data_dir, "raters").select("user_id").distinct().select("user_id", user_probe_factors().alias("factors"))

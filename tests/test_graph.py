@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -180,3 +181,52 @@ def test_targets_as_a_table(spark):
     assert pairs == sorted(tuple(r) for r in g.co_listed_pairs(sets, [1, 4, 7, 8]).collect())
     lines = sorted(r.line for r in g.recommend_report_lines(sets, table).collect())
     assert lines == ["1\t5,6", "4\t2,3", "8\t"]
+
+
+def test_top_n_candidates_of_chosen_targets(spark):
+    got = sorted(tuple(r) for r in g.recommend_friends(hand_sets(spark), [1, 4], top_n=1).collect())
+    assert got == [(1, 5, 2), (4, 2, 1)]
+
+
+def brute_distances(sets, source):
+    found, level = {source: 0}, [source]
+    while level:
+        level = sorted({f for u in level for f in sets.get(u, ())} - set(found))
+        found |= {f: max(found.values()) + 1 for f in level}
+    return sorted(found.items())
+
+
+def test_distances_follow_the_lists_one_way(spark):
+    rnd = random.Random(5)
+    lists = {u: rnd.sample(range(1, 60), rnd.randint(0, 2)) for u in range(1, 50)}
+    sets = g.friend_sets(to_df(spark, lists))
+    for source in (1, 99):
+        got = sorted(tuple(r) for r in g.distances_from(sets, source).collect())
+        assert got == brute_distances(brute_sets(lists), source)
+
+
+def test_distances_along_a_chain_of_many_steps(spark):
+    sets = g.friend_sets(to_df(spark, {u: [u + 1] for u in range(1, 13)}))
+    assert sorted(tuple(r) for r in g.distances_from(sets, 1).collect()) == [(u, u - 1) for u in range(1, 14)]
+
+
+def test_influence_solves_its_equations(spark):
+    rnd = random.Random(9)
+    lists = {u: rnd.sample(range(1, 40), rnd.randint(0, 5)) for u in range(1, 31)}
+    sets = brute_sets(lists)
+    ids = sorted(set(sets) | {f for fs in sets.values() for f in fs})
+    place = {u: i for i, u in enumerate(ids)}
+    walk = np.full((len(ids), len(ids)), 1 / len(ids))
+    for u, fs in sets.items():
+        if fs:
+            walk[:, place[u]] = 0
+            walk[[place[f] for f in fs], place[u]] = 1 / len(fs)
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * walk, np.full(len(ids), 0.15 / len(ids)))
+    got = {r.user_id: r.score for r in g.influence(g.friend_sets(to_df(spark, lists))).collect()}
+    assert sorted(got) == ids
+    assert np.allclose([got[u] for u in ids], want, rtol=1e-3, atol=0)
+
+
+def test_influence_without_members(spark):
+    empty = g.friend_sets(spark.createDataFrame([], "user_id bigint, friends string"))
+    assert g.influence(empty).collect() == []

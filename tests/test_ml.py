@@ -224,3 +224,48 @@ def test_als_factors_job_shape(spark, sf001, tmp_path):
     assert users == {r.user_id for r in valid.select("user_id").distinct().collect()}
     assert movies == {r.movie_id for r in valid.select("movie_id").distinct().collect()}
     assert all(len(r.factors) == 5 and len(set(r.factors)) > 1 for r in out if r.kind == "movie")
+
+
+def numpy_model(rows, reg, iterations):
+    """Factors of (user, movie, stars) rows by alternating ridge solves from the start that follows from the movie's id."""
+    movies = {m: np.array([0.1 + ((m * 31 + j * 17) % 97) / 97 for j in range(5)]) for _, m, _ in rows}
+
+    def solved(key, fixed_key, fixed):
+        sums = {}
+        for row in rows:
+            y = fixed[row[fixed_key]]
+            g, b = sums.setdefault(row[key], (np.eye(5) * reg, np.zeros(5)))
+            g += np.outer(y, y)
+            b += row[2] * y
+        return {k: np.linalg.solve(g, b) for k, (g, b) in sums.items()}
+
+    for _ in range(iterations):
+        users = solved(0, 1, movies)
+        movies = solved(1, 0, users)
+    return users, movies
+
+
+def test_requested_predictions_match_numpy(spark, sf001, tmp_path):
+    users, movies = numpy_model([tuple(r) for r in ml._valid(spark, sf001).collect()], 1.0, 2)
+    got = ml.predict_ratings_for_requests_job(spark, sf001, iterations=2, state_dir=str(tmp_path / "als")).collect()
+    asked = {r.request_id: (r.user_id, r.movie_id) for r in load(spark, sf001, "rating_requests").collect()}
+    assert {r.request_id: (r.user_id, r.movie_id) for r in got} == asked and len(got) == len(asked)
+    for r in got:
+        if r.user_id in users and r.movie_id in movies:
+            assert np.isclose(r.prediction, users[r.user_id] @ movies[r.movie_id], rtol=1e-7)
+        else:
+            assert r.prediction is None
+
+
+def test_tuning_picks_the_lowest_held_out_error(spark, sf001, tmp_path):
+    got = {r.reg: r for r in ml.tune_rating_model_job(spark, sf001, regs=(0.1, 10.0), iterations=1, state_dir=str(tmp_path / "t")).collect()}
+    rows = [tuple(r) for r in ml._valid(spark, sf001).collect()]
+    train = [r for r in rows if (r[0] * 7919 + r[1] * 104729 + 11) % 10007 % 100 < 60]
+    test = [r for r in rows if (r[0] * 7919 + r[1] * 104729 + 11) % 10007 % 100 >= 60]
+    want = {}
+    for reg in (0.1, 10.0):
+        users, movies = numpy_model(train, reg, 1)
+        errors = [(s - users[u] @ movies[m]) ** 2 for u, m, s in test if u in users and m in movies]
+        want[reg] = np.sqrt(np.mean(errors))
+        assert got[reg].n_test == len(errors) and np.isclose(got[reg].rmse, want[reg], rtol=1e-7)
+    assert [reg for reg, r in got.items() if r.best] == [min(want, key=want.get)]
