@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.keyfilter import rows_of
 from tessera.llm.wordhash import mix, shingle_hashes
-from tessera.session import shared_dir
+from tessera.session import run_dir, shared_dir, write_table
 
 #: Nodes on each side of one comparison: a larger cell is cut into blocks of about this many.
 BLOCK = 256
@@ -189,11 +189,11 @@ def link_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, orders:
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    sampled = sampled_sets(texts, words, min(1.0, 2 * (1 - threshold))).checkpoint()
+    sampled = sampled_sets(texts, words, min(1.0, 1.5 * (1 - threshold))).checkpoint()
     nodes = sampled.where("n_shingles > 0").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
 
-    parts = sampled.join(nodes.select("node", "text_key"), ["node", "text_key"], "left_semi")
-    holders = parts.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    # Copies repeat their node's shingles; the partial aggregates merge them before the shuffle.
+    holders = sampled.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     alone = holders.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     size = sampled.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     chance = F.coalesce("alone", F.lit(0)) <= (1 - threshold) * F.col("n_shingles") + 1e-9
@@ -222,4 +222,6 @@ def keep_one(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: st
     linked = linked.where("near.n_links > 0").select("near.component", F.struct(F.col("id").isNull().alias("last"), "id", "key").alias("place")).checkpoint()
     first = linked.groupBy("component").agg(F.min("place").alias("first"))
     gone = linked.join(first, "component").where("place != first").select(F.col("place.id").alias("_id"), F.col("place.key").alias("_gone")).distinct()
+    # As a written table its size is known before the join, so the texts aren't shuffled while it is small.
+    gone = write_table(gone, run_dir(docs.sparkSession, "near_copies"))
     return docs.join(gone, (key == F.col("_gone")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
