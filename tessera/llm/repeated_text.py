@@ -3,8 +3,8 @@
 Strings of ``length`` bytes are compared as a whole, at every position of every text. The smallest hash of
 the short grams in such a string marks a place in it, the same one in every copy. The strings with the same
 mark in one text form a stretch; a text has few stretches, and stretches that are found again whole
-settle most repeats. Where stretches with equal marks differ, around the ends of a repeat, their strings are
-hashed one by one and matched exactly.
+settle most repeats. Where stretches with equal marks differ, around the ends of a repeat, the strings on
+the side of the mark that they share are hashed one by one and matched exactly.
 """
 
 from __future__ import annotations
@@ -81,38 +81,44 @@ def marks(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """The hashed strings of the stretches in column ``asked`` (structs of stretch and parts), dealt to ``parts``."""
+    """The hashed strings of the stretches in column ``asked`` (structs of stretch, parts and side), dealt to ``parts``.
+
+    ``side`` is 0 for the strings that hold the half to the left of the mark and 1 for those that hold the right one.
+    """
+    half = (length + GRAM) // 2
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for content, asked in zip(batch["content"], batch["asked"]):
-                data, parts = _bytes(content), {a["stretch"]: a["parts"] for a in asked}
-                for first, end, _, mark, stretch in zip(*stretches(data, length)):
+                data, parts, sides = _bytes(content), {a["stretch"]: a["parts"] for a in asked}, {(a["stretch"], a["side"]) for a in asked}
+                for first, end, place, mark, stretch in zip(*stretches(data, length)):
                     if n := parts.pop(stretch, 0):
-                        at = np.arange(end - first)
+                        low = 0 if (stretch, 0) in sides else max(0, place + half - length - first)
+                        high = end - first if (stretch, 1) in sides else min(end, place + GRAM - half + 1) - first
+                        at = np.arange(low, high)
                         hashes = range_hashes(data[first : end - 1 + length], at, at + length)
                         part = hashes % np.uint64(n)
                         for k in range(n):
                             here = part == k
                             if here.any():
-                                rows.append((mark, k, stretch, at[here].astype(np.int32).tobytes() if n > 1 else b"", hashes[here].tobytes()))
-            yield pd.DataFrame(rows, columns=["mark", "part", "stretch", "at", "hashes"])
+                                rows.append((mark, k, stretch, low, at[here].astype(np.int32).tobytes() if n > 1 else b"", hashes[here].tobytes()))
+            yield pd.DataFrame(rows, columns=["mark", "part", "stretch", "low", "at", "hashes"])
 
-    return texts.mapInPandas(run, "mark bigint, part int, stretch bigint, at binary, hashes binary")
+    return texts.mapInPandas(run, "mark bigint, part int, stretch bigint, low int, at binary, hashes binary")
 
 
 def _matched(strings: DataFrame) -> DataFrame:
     """``stretch`` and ``at`` (packed offsets) of the strings that another stretch with the same mark has too."""
 
-    def match(group: list[tuple[int, bytes, bytes]]) -> Iterator[tuple[int, bytes]]:
-        group = list({stretch: (stretch, at, hashes) for stretch, at, hashes in group}.values())
+    def match(group: list[tuple[int, int, bytes, bytes]]) -> Iterator[tuple[int, bytes]]:
+        group = list({row[0]: row for row in group}.values())
         if len(group) > 1:
-            hashes = np.frombuffer(b"".join(h for _, _, h in group), np.uint64)
+            hashes = np.frombuffer(b"".join(row[-1] for row in group), np.uint64)
             _, back, count = np.unique(hashes, return_inverse=True, return_counts=True)
             again, first = count[back] > 1, 0
-            for stretch, at, own in group:
-                at = np.frombuffer(at, np.int32) if at else np.arange(len(own) // 8, dtype=np.int32)
+            for stretch, low, at, own in group:
+                at = np.frombuffer(at, np.int32) if at else np.arange(low, low + len(own) // 8, dtype=np.int32)
                 found = at[again[first : first + len(at)]]
                 first += len(at)
                 if len(found):
@@ -122,7 +128,7 @@ def _matched(strings: DataFrame) -> DataFrame:
         group, last = [], None
         for batch in batches:
             out = []
-            for mark, part, *row in batch[["mark", "part", "stretch", "at", "hashes"]].itertuples(index=False, name=None):
+            for mark, part, *row in batch[["mark", "part", "stretch", "low", "at", "hashes"]].itertuples(index=False, name=None):
                 if (mark, part) != last:
                     out += match(group)
                     group, last = [], (mark, part)
@@ -166,11 +172,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     texts = docs.select(key.alias("text_key"), F.col(text).cast("binary").alias("content"))
     placed = write_table(marks(texts, length), run_dir(docs.sparkSession, "marks"))
     kinds = placed.groupBy("mark", "stretch", "left", "right").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key"))
+    kinds = write_table(kinds, run_dir(docs.sparkSession, "kinds"))
     shared = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    rivals = kinds.join(shared, "mark").select("mark", "text_key", "stretch", "kinds", F.explode(F.array_distinct(F.array("left", "right"))).alias("half"))
-    halves = rivals.groupBy("mark", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    part = F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"))
-    asked = rivals.join(halves, ["mark", "half"]).groupBy("text_key").agg(F.collect_set(part).alias("asked"))
+    sides = F.posexplode(F.array("left", "right")).alias("side", "half")
+    rivals = kinds.join(shared, "mark").select("mark", "text_key", "stretch", "kinds", sides)
+    halves = rivals.groupBy("mark", "side", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    part = F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"), "side")
+    asked = rivals.join(halves, ["mark", "side", "half"]).groupBy("text_key").agg(F.collect_set(part).alias("asked"))
     matched = _matched(_strings(rows_of(texts, asked.checkpoint(), "text_key"), length))
     some = matched.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     whole = kinds.where("n > 1").select("stretch", F.lit(None).cast("array<binary>").alias("all"))
