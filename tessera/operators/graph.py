@@ -148,43 +148,31 @@ def mutual_friend_details(sets: DataFrame, profiles: DataFrame, a: int, b: int,
 def mutual_friend_counts(sets: DataFrame) -> DataFrame:
     """For every edge (u, f): how many ids are in both u's and f's sets (``mutual_count``).
 
-    Degree-ordered wedge counting: each edge probes the shorter of the two sets, so an edge into a
-    member with a huge list costs the length of the other list, never the huge one. Total work is
-    the sum over edges of the smaller degree. Edges without overlap (or whose friend has no list)
-    get 0.
+    Two members who list each other are counted once. The ids of the shorter of both sets are looked up
+    in the longer one, so an edge into a member with a huge list costs the length of the other list.
+    Edges without overlap (or whose friend has no list) get 0.
     """
     shared_dir(sets.sparkSession)
     sets = sets.select("user_id", "friends").checkpoint()
     edges = friend_edges(sets)
-    deg = sets.select(F.col("user_id").alias("friend_id"), F.size("friends").alias("deg_f"))
-    own_deg = sets.select("user_id", F.size("friends").alias("deg_u"), "friends")
-    e = own_deg.select("user_id", "deg_u", F.explode("friends").alias("friend_id")).join(deg, "friend_id", "left")
-    # Branch 1: u's list is the shorter one; each x in S_u is probed against f's edges.
-    from_u = (
-        e.where(F.col("deg_f").isNotNull() & (F.col("deg_u") <= F.col("deg_f")))
-        .select("user_id", "friend_id")
-        .join(edges.select(F.col("user_id").alias("w_user"), F.col("friend_id").alias("x")), F.col("user_id") == F.col("w_user"))
-        .select("user_id", "friend_id", F.col("x"))
-        .join(
-            edges.select(F.col("user_id").alias("p_user"), F.col("friend_id").alias("p_x")),
-            (F.col("friend_id") == F.col("p_user")) & (F.col("x") == F.col("p_x")),
-            "left_semi",
-        )
+    length = F.struct(F.size("friends").alias("n"), "user_id")
+    own = sets.select("user_id", length.alias("own"), F.explode("friends").alias("friend_id"))
+    listed = F.col("other").isNotNull()
+    sided = own.join(sets.select(F.col("user_id").alias("friend_id"), length.alias("other")), "friend_id", "left").select(
+        "user_id",
+        "friend_id",
+        listed.alias("listed"),
+        F.when(listed, F.least("own", "other")["user_id"]).otherwise(F.col("user_id")).alias("short"),
+        F.when(listed, F.greatest("own", "other")["user_id"]).otherwise(F.col("friend_id")).alias("long"),
     )
-    # Branch 2: f's list is the shorter one; each x in S_f is probed against u's edges.
-    from_f = (
-        e.where(F.col("deg_f").isNotNull() & (F.col("deg_u") > F.col("deg_f")))
-        .select("user_id", "friend_id")
-        .join(edges.select(F.col("user_id").alias("w_user"), F.col("friend_id").alias("x")), F.col("friend_id") == F.col("w_user"))
-        .select("user_id", "friend_id", F.col("x"))
-        .join(
-            edges.select(F.col("user_id").alias("p_user"), F.col("friend_id").alias("p_x")),
-            (F.col("user_id") == F.col("p_user")) & (F.col("x") == F.col("p_x")),
-            "left_semi",
-        )
+    counts = (
+        sided.where("listed").select("short", "long").distinct()
+        .join(edges.toDF("short", "mutual_id"), "short")
+        .join(edges.toDF("long", "mutual_id"), ["long", "mutual_id"], "left_semi")
+        .groupBy("short", "long")
+        .agg(F.count(F.lit(1)).alias("mutual_count"))
     )
-    counts = from_u.unionByName(from_f).groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("mutual_count"))
-    return edges.join(counts, ["user_id", "friend_id"], "left").select(
+    return sided.join(counts, ["short", "long"], "left").select(
         "user_id", "friend_id", F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count")
     )
 

@@ -24,13 +24,15 @@ def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_edges_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every friend list into distinct (user_id, friend_id) edges and write the edge table.
 
-    Also writes ``rejected``: members with tokens that were not whole integers, and how many.
-    Returns the written edge table.
+    The lists are parsed once. Beside the edges (``kind=edge``) the table has a row (``kind=rejected``) for each
+    member with tokens that were not whole integers, and how many. Returns the edges.
     """
     out = out_dir or run_dir(spark, "friend_edges")
-    sets = _sets(spark, data_dir)
-    sets.where(F.col("n_rejected") > 0).select("user_id", "n_rejected").write.parquet(f"{out}/rejected")
-    return write_table(g.friend_edges(sets), f"{out}/edges")
+    edges = F.transform("friends", lambda f: F.struct(F.lit("edge").alias("kind"), f.alias("friend_id"), F.lit(None).cast("int").alias("n_rejected")))
+    rejected = F.array(F.struct(F.lit("rejected").alias("kind"), F.lit(None).cast("bigint").alias("friend_id"), "n_rejected"))
+    rows = F.when(F.col("n_rejected") > 0, F.concat(edges, rejected)).otherwise(edges)
+    written = write_table(_sets(spark, data_dir).select("user_id", F.inline(rows)), f"{out}/friends", ["kind"])
+    return written.where("kind = 'edge'").select("user_id", "friend_id")
 
 
 def recommend_friends_job(
@@ -153,11 +155,11 @@ def profile_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_birth_dates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile rows whose birth date is unusable, with the reason; kept apart from clean rows.
 
-    Writes ``clean`` (profiles with a usable date) and ``rejected`` (the rest) and returns the
-    distinct (user_id, dob, reason) rows of the rejected ones.
+    Writes all profiles in one pass, those with a usable date to ``status=clean`` and the rest to
+    ``status=rejected``, and returns the distinct (user_id, dob, reason) rows of the rejected ones.
     """
     out = out_dir or run_dir(spark, "invalid_birth_dates")
     profiles = load(spark, data_dir, "profiles").withColumn("reason", birth_date_problem("dob"))
-    profiles.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    bad = write_table(profiles.where(F.col("reason").isNotNull()), f"{out}/rejected")
-    return bad.select("user_id", "dob", "reason").distinct()
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
+    written = write_table(profiles.withColumn("status", status), f"{out}/profiles", ["status"])
+    return written.where("status = 'rejected'").select("user_id", "dob", "reason").distinct()

@@ -44,6 +44,11 @@ def ingest_raters(spark: SparkSession, input_path: str, out_dir: str, sep: str =
     return _store(formats.read_delimited(spark, input_path, formats.RATER_SCHEMA, sep), None, out_dir)
 
 
+def ingest_rating_groups(spark: SparkSession, input_path: str, out_dir: str) -> DataFrame:
+    """Exported groups of ratings by movie back to ``user_id, movie_id, rating, rated_at``, one row per rating."""
+    return _store(formats.read_rating_groups(spark, input_path), None, out_dir)
+
+
 def ingest_movie_vectors(spark: SparkSession, input_path: str, out_dir: str, width: int = 40) -> DataFrame:
     """Dense vector rows to ``movie_id, features``."""
     return _store(*formats.read_dense_matrix(spark, input_path, width), out_dir)

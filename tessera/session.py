@@ -65,12 +65,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet to a new folder and return the table read back from it.
 
     Reading back cuts the lineage: later stages start from durable files, which also survive the
-    loss of the executors that computed them.
+    loss of the executors that computed them. ``partition_by`` gives the rows of each value their own folder.
     """
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)  # without rows there is no file to take a schema from
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import birth_date, id_set, rejected_tokens, whole_integer
+from tessera.operators.relational import flatten_bag
 
 # A separator that never occurs in text lines: reading CSV with it yields whole lines, decoded
 # with the requested character encoding (Spark's plain text source reads UTF-8 only).
@@ -124,6 +125,19 @@ def read_delimited(spark: SparkSession, path: str, schema: str = RATER_SCHEMA, s
     return spark.read.csv(path, schema=schema, sep=sep, quote="", escape="", encoding=encoding, mode="PERMISSIVE")
 
 
+def read_rating_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ``(movie,{catalogue tuples},{rating tuples})`` as one row per rating: ``user_id, movie_id, rating, rated_at``.
+
+    Only the bag at the end of a line is read, so brackets, commas and line breaks in titles change
+    nothing. Empty fields are null, repeated tuples stay, and an empty bag gives no rows.
+    """
+    bag = F.regexp_extract("value", r"\},\{\(([-0-9,()]*)\)\}\)\z", 1)
+    fields = F.transform(F.split(bag, r"\),\("), lambda t: F.split(t, ","))
+    types = {"user_id": "bigint", "movie_id": "bigint", "rating": "int", "rated_at": "bigint"}
+    ratings = F.transform(fields, lambda f: F.struct(*[F.get(f, F.lit(i)).try_cast(t).alias(c) for i, (c, t) in enumerate(types.items())]))
+    return flatten_bag(read_lines(spark, path).where(bag != "").select(ratings.alias("ratings")), "ratings", list(types))
+
+
 def read_dense_matrix(spark: SparkSession, path: str, width: int = 40) -> tuple[DataFrame, DataFrame]:
     """Space-separated ``id v1 ... v<width>`` rows as ``movie_id, features ARRAY<DOUBLE>``.
 

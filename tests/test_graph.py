@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import profiles as p
+from tessera.plans import graph as jobs
 
 # Hand-made members: friend lists and birth dates.
 HAND = [
@@ -121,6 +122,17 @@ def test_recommend_top_matches_brute_force(spark, lists, heavy):
     assert got == brute_top(brute_sets(lists), 3)
 
 
+def test_edges_and_rejected_tokens_are_written_in_one_pass(spark, tmp_path):
+    # Made-up lists, one with a token that is no number; then a table without rows.
+    lists = spark.createDataFrame([(1, "2,3,x"), (2, None), (3, "1")], "user_id bigint, friends string")
+    for name, rows, want in (("some", lists, [(1, 2), (1, 3), (3, 1)]), ("none", lists.where("false"), [])):
+        rows.write.parquet(str(tmp_path / name / "friend_lists.parquet"))
+        edges = jobs.friend_edges_job(spark, str(tmp_path / name), str(tmp_path / name / "out"))
+        assert sorted(map(tuple, edges.collect())) == want
+    rejected = spark.read.parquet(str(tmp_path / "some" / "out" / "friends")).where("kind = 'rejected'")
+    assert [(r.user_id, r.n_rejected) for r in rejected.collect()] == [(1, 1)]
+
+
 def test_recommend_top_with_hub_lists(spark):
     rnd = random.Random(7)
     lists = {u: rnd.sample(range(1, 60), rnd.randint(0, 6)) for u in range(1, 50)}

@@ -73,6 +73,14 @@ def test_raters_pad_short_rows(spark, tmp_path):
     assert got[4] == (4, None, None, None, None)
 
 
+def test_rating_groups_are_flattened(spark, tmp_path):
+    # Made-up groups: a title with brackets and a line break, repeated and empty tuples, an empty bag.
+    text = "(1,{(1,Odd },{(9)}) \nTitle,War)},{(7,1,4,50),(7,1,4,50),(8,1,,)})\n(2,{(2,Plain,)},{})\n(,{},{(,,9,-5)})\n"
+    out = ingest.ingest_rating_groups(spark, write(tmp_path, "g", text), str(tmp_path / "out"))
+    assert out.columns == ["user_id", "movie_id", "rating", "rated_at"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(7, 1, 4, 50), (7, 1, 4, 50), (8, 1, None, None), (None, None, 9, -5)]
+
+
 def test_dense_vectors(spark, tmp_path):
     text = "1 1.0 2.0 3.0\n2 1.0 NA 3.0\n3 1.0 2.0\n4\n5 0 0 1e-3\n"
     rows, rejects = formats.read_dense_matrix(spark, write(tmp_path, "v", text), width=3)
