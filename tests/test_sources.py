@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import ingest
@@ -55,6 +56,15 @@ def test_ratings(spark, tmp_path):
     assert sorted(r.reason for r in rejects.collect()) == ["field_count", "not_integer", "not_integer", "rating_out_of_range"]
 
 
+def test_strict_ingest_stops_at_a_bad_line(spark, tmp_path):
+    # Made-up records, the second with a word for a number.
+    good, bad = write(tmp_path, "good", "1::2::4::5\n"), write(tmp_path, "bad", "1::2::4::5\n1::2::four::5\n")
+    assert ingest.ingest_ratings(spark, good, str(tmp_path / "a"), strict=True).count() == 1
+    with pytest.raises(ValueError, match="not_integer.*four"):
+        ingest.ingest_ratings(spark, bad, str(tmp_path / "b"), strict=True)
+    assert not (tmp_path / "b" / "clean").exists()
+
+
 def test_movies_keep_colons_and_commas_in_any_encoding(spark, tmp_path):
     text = "1::Harbor, The (1994)::Drama\n2::Part: One (1990)::\n3::Odd :: Title (1991)::War\n4::Café (1995)::Comedy|War\nx::Bad (1990)::War\n"
     for py_enc, spark_enc in (("utf-8", "UTF-8"), ("latin-1", "ISO-8859-1")):
