@@ -3,7 +3,8 @@
 Winnowing over line hashes: in every window of successive lines the smallest line hash is a
 fingerprint, so two texts that share a run of that length are sure to share a fingerprint at the same
 place of it. Positions with equal fingerprints are joined, each match is extended to the lines on
-both sides as far as whole windows agree, and runs that are found again later are deleted.
+both sides as far as whole windows agree, and runs that are found again later are deleted. Runs of fewer lines
+than a window have no fingerprint; those with many words are compared by the hash of the whole run.
 """
 
 from __future__ import annotations
@@ -45,11 +46,21 @@ def repeated_runs(lines: DataFrame, window: int, long_line: int) -> DataFrame:
     around, fingerprint = F.col("around"), F.col("fingerprint")
     holding = F.filter(_window_starts(around, window), lambda k: F.array_min(F.slice(around, k + 1, window)) == fingerprint)
     extended = F.transform(holding, lambda k: F.struct((F.col("first") + k).alias("start"), F.lit(window).alias("length"), F.xxhash64(F.slice(around, k + 1, window)).alias("run")))
-    windows = marks.join(met, "fingerprint").select("id", "text_key", F.explode(extended).alias("_run")).select("id", "text_key", "_run.*")
+    runs = marks.join(met, "fingerprint").select("id", "text_key", F.explode(extended).alias("_run")).select("id", "text_key", "_run.*")
 
-    alone = F.transform("_lines", lambda line, i: F.struct(i.alias("start"), F.lit(1).alias("length"), F.get("_hashes", i).alias("run"), word_count(line).alias("words")))
-    singles = lines.select("id", "text_key", F.explode(F.filter(alone, lambda x: x["words"] >= long_line)).alias("_run")).select("id", "text_key", "_run.*").drop("words")
-    runs = windows.unionByName(singles)
+    def short(span: int) -> Column:
+        """All runs of ``span`` lines with their ``words``, which are null past the last line."""
+
+        def run(n: Column, i: Column) -> Column:
+            held = sum((F.get("_words", i + k) for k in range(1, span)), n)
+            return F.struct(i.alias("start"), F.lit(span).alias("length"), F.xxhash64(F.slice("_hashes", i + 1, span)).alias("run"), held.alias("words"))
+
+        return F.filter(F.transform("_words", run), lambda x: x["words"] >= long_line)
+
+    if window > 1:
+        counted = lines.withColumn("_words", F.transform("_lines", word_count))
+        wordy = counted.select("id", "text_key", F.explode(F.concat(*(short(span) for span in range(1, window)))).alias("_run"))
+        runs = runs.unionByName(wordy.select("id", "text_key", "_run.*").drop("words"))
     place = F.struct("id", "text_key", "start")
     seen = runs.groupBy("run", "length").agg(F.min(place).alias("_seen"), F.max(place).alias("_last")).where("_seen < _last").drop("_last")
     return runs.join(seen, ["run", "length"]).where(place > F.col("_seen")).select("id", "text_key", "start", "length")
@@ -58,8 +69,8 @@ def repeated_runs(lines: DataFrame, window: int, long_line: int) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = 3, long_line: int = 50) -> DataFrame:
     """One row per document: ``id``, ``text`` without repeated runs, ``n_lines`` and ``n_removed`` lines.
 
-    A run is ``window`` successive lines, or one line of ``long_line`` words or more. Its first occurrence in
-    the order of ids and lines stays, every later one goes. Lines are compared without white
+    A run is ``window`` successive lines, or fewer that together hold ``long_line`` words or more. Its first
+    occurrence in the order of ids and lines stays, every later one goes. Lines are compared without white
     space at their ends; lines without a word are neither compared, counted nor removed. Null text stays null
     with no lines. Rows with the same id and text count as one document, and each gets its result;
     null ids come first. Other columns are ignored; an empty table gives an empty table.

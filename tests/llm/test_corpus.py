@@ -154,6 +154,13 @@ def test_line_runs(spark, empty):
     assert dedup_lines(empty).count() == 0
 
 
+def test_copied_document_of_two_lines_goes(spark):
+    pair, few = made_up(36, 6) + "\n" + made_up(36, 7), made_up(20, 8) + "\n" + made_up(20, 9)
+    rows = [(1, pair), (2, pair), (3, "x\n" + pair + "\ny"), (4, few), (5, few)]
+    got = {r.id: (r.text, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (pair, 0), 2: ("", 2), 3: ("x\ny", 2), 4: (few, 0), 5: (few, 0)}
+
+
 def test_quality_counts(docs, empty):
     for r in clean_lines(docs.withColumn("t", F.col("text")), "t").collect():
         text = r.t or ""
