@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 BITS = 1 << 25
 
 
-def rows_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def rows_of(rows: DataFrame, wanted: DataFrame, key: str, once: bool = False) -> DataFrame:
     """The inner join of ``rows`` and ``wanted`` (one row per key) on the bigint column ``key``.
 
     Rows without a partner are dropped before the shuffle, as far as a filter of fixed size can tell; the
-    join decides the rest. Use it where ``rows`` are long and few of them are wanted.
+    join decides the rest. Use it where ``rows`` are long and few of them are wanted. With ``once`` a single row
+    of each key stays; repeated ones go before the shuffle, so a key with many rows doesn't fill one task.
     """
     words = wanted.groupBy(F.expr(f"cast(pmod({key}, {BITS}) div 64 as int)").alias("at"))
     words = words.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")).alias("bits")).toPandas()
@@ -31,4 +32,5 @@ def rows_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
             at = np.mod(batch[key].to_numpy(np.int64), BITS)
             yield batch[(bits[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) > 0]
 
-    return rows.mapInPandas(run, rows.schema).join(wanted, key)
+    found = rows.mapInPandas(run, rows.schema)
+    return (found.dropDuplicates([key]) if once else found).join(wanted, key)

@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     halves = rivals.groupBy("mark", "side", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     part = F.struct("stretch", F.ceil(F.col("kinds") / TOGETHER).cast("int").alias("parts"), "side")
     asked = rivals.join(halves, ["mark", "side", "half"]).groupBy("text_key").agg(F.collect_set(part).alias("asked"))
-    matched = _matched(_strings(rows_of(texts, asked.checkpoint(), "text_key"), length))
+    matched = _matched(_strings(rows_of(texts, asked.checkpoint(), "text_key", once=True), length))
     some = matched.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     whole = kinds.where("n > 1").select("stretch", F.lit(None).cast("array<binary>").alias("all"))
     known = some.join(whole.withColumn("whole", F.lit(True)), "stretch", "full").select("stretch", F.when(F.col("whole").isNull(), F.col("at")).alias("at"))
@@ -195,8 +195,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
                 rows.append((text_key, int((spans[:, 1] - spans[:, 0]).sum()), len(spans), spans.tolist(), left.hexdigest()))
             yield pd.DataFrame(rows, columns=["_text_key", "n_removed", "n_spans", "spans", "kept_sha256"])
 
-    touched = rows_of(texts, found.checkpoint(), "text_key")
-    results = touched.mapInPandas(cut, "_text_key bigint, n_removed bigint, n_spans bigint, spans array<array<bigint>>, kept_sha256 string").dropDuplicates(["_text_key"])
+    touched = rows_of(texts, found.checkpoint(), "text_key", once=True)
+    results = touched.mapInPandas(cut, "_text_key bigint, n_removed bigint, n_spans bigint, spans array<array<bigint>>, kept_sha256 string")
     content = F.coalesce(text, F.lit(""))
     own = F.struct(F.octet_length(content).cast("bigint").alias("n_bytes"), F.sha2(content.cast("binary"), 256).alias("sha"))
     out = docs.drop("repeats").withColumns({"_own": own, "_key": key}).join(results, F.col("_key") == F.col("_text_key"), "left")

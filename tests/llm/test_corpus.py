@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import repeated_text
 from tessera.llm.bpe import codec, decode_ids, encode_texts
 from tessera.llm.exact_dedup import RadixTrie, drop_copies, exact_groups
 from tessera.llm.html_text import main_text
@@ -116,6 +117,17 @@ def test_repeated_strings_match_brute_force(docs, empty, length):
     assert remove_repeats(empty).count() == 0
 
 
+def test_strings_of_copied_texts_are_hashed_once(spark, monkeypatch):
+    hashed, matched = [], repeated_text._matched
+    monkeypatch.setattr(repeated_text, "_matched", lambda strings: hashed.append(strings) or matched(strings))
+    shared = made_up(150, 10)
+    texts = [shared + made_up(100, 11)] * 30 + [shared + made_up(100, 12)]
+    got = remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).collect()
+    assert sorted(r.repeats.n_removed == len(r.text) for r in got) == [False] + [True] * 30
+    counts = [r["count"] for r in hashed[0].groupBy("mark", "part", "stretch").count().collect()]
+    assert counts and set(counts) == {1}
+
+
 def test_tokens_match_the_reference_tokenizer(docs, empty):
     from tokenizers import Tokenizer
 
