@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import SPACE, chars_outside, words
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases of site and licence boilerplate, matched anywhere in a line of under 40 words without regard to case.
+#: A line is boilerplate if it has a phrase for every so many words; a long paragraph may mention one in passing.
+WORDS_A_PHRASE = 40
+#: Phrases of site and licence boilerplate, matched anywhere in a line without regard to case.
 BOILERPLATE = r"(?i)all rights reserved|cookie policy|privacy policy|terms of (use|service)|licensed under|javascript is disabled|subscribe to our|click here|sign up for"
 #: Characters that may end a sentence, with closing quotes and brackets after them.
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
@@ -27,7 +29,7 @@ def _failed_line(line: Column, short: int) -> Column:
     spaces = F.length(line) - F.length(F.translate(line, SPACE, "")) + 1
     shouted = (line == F.upper(line)) & (line != F.lower(line)) & (spaces > 2)
     littered = _symbol_count(line) > F.greatest(F.lit(2.0), 0.25 * spaces)
-    return shouted | littered | ((spaces < short) & ~line.rlike(SENTENCE_END)) | ((spaces < 40) & line.rlike(BOILERPLATE))
+    return shouted | littered | ((spaces < short) & ~line.rlike(SENTENCE_END)) | (F.regexp_count(line, F.lit(BOILERPLATE)) * WORDS_A_PHRASE > spaces)
 
 
 def repeated_words(word_list: str) -> list[tuple[str, Column]]:

@@ -184,6 +184,14 @@ def test_quality_counts(docs, empty):
     assert clean_lines(empty).count() == 0
 
 
+def test_long_boilerplate_goes_and_a_mention_stays(spark):
+    # Both paragraphs are made up for this test.
+    notice = f"All rights reserved. {made_up(20, 13)} licensed under {made_up(20, 14)} see our privacy policy and terms of use."
+    mention = f"{made_up(40, 15)} the privacy policy {made_up(40, 16)}."
+    got = clean_lines(spark.createDataFrame([(1, notice + "\n" + mention)], "doc_id int, text string")).first()
+    assert got.clean_text == mention and got.lost > 0.3
+
+
 def test_mix_reaches_its_targets(spark, docs, empty):
     rows = [(i, made_up(20 + i % 9, i), "abcd"[min(3, i % 7)]) for i in range(3000)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
