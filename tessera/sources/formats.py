@@ -98,16 +98,19 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> tuple[DataF
 def read_items(spark: SparkSession, path: str, sep: str = "::", encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
     """``id::title::genres`` catalogue records in the given encoding.
 
-    Titles are kept exactly (commas, single colons, accents, blanks); an empty genres field is
-    null. A line that does not split into exactly three fields (a title holding the separator) or
-    whose id is not a whole integer is rejected.
+    Titles are kept exactly (commas, other colons, accents, blanks); an empty genres field is null. After
+    the id and its separator there must be exactly one place where the separator fits, overlapping
+    places counted: ``1::Title:::Drama`` could be split in two ways and is rejected, as is a title or
+    genre text that holds the separator. A line whose id is not a whole integer is rejected too.
     """
-    lines = read_lines(spark, path, encoding).select("value", _fields(sep).alias("f"))
-    mid = whole_integer(F.get(F.col("f"), 0))
-    reason = F.when(F.size("f") != 3, F.lit("field_count")).when(mid.isNull(), F.lit("bad_id"))
+    lines = read_lines(spark, path, encoding).select("value", F.split("value", re.escape(sep), 2).alias("f"))
+    mid, rest = whole_integer(F.get(F.col("f"), 0)), F.get(F.col("f"), 1)
+    places = F.coalesce(F.regexp_count(rest, F.lit(f"(?={re.escape(sep)})")), F.lit(0))
+    reason = F.when(places != 1, F.lit("field_count")).when(mid.isNull(), F.lit("bad_id"))
     checked = lines.withColumn("reason", reason)
+    title_genres = F.split(rest, re.escape(sep), 2)
     rows = checked.where(F.col("reason").isNull()).select(
-        mid.alias("movie_id"), F.get(F.col("f"), 1).alias("title"), _blank_to_null(F.get(F.col("f"), 2)).alias("genres")
+        mid.alias("movie_id"), F.get(title_genres, 0).alias("title"), _blank_to_null(F.get(title_genres, 1)).alias("genres")
     )
     rejects = checked.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
     return rows, rejects

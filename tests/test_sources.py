@@ -74,6 +74,14 @@ def test_movies_keep_colons_and_commas_in_any_encoding(spark, tmp_path):
         assert sorted(r.reason for r in rejects.collect()) == ["bad_id", "field_count"]
 
 
+def test_movies_that_split_in_two_ways_are_rejected(spark, tmp_path):
+    # Made-up lines with colons next to the separators.
+    text = "1::Title:::Drama\n2:::Lead::War\n3::Title: ::War\n4::Title::Drama::\n5::::War\n6::Title::a:b\n7:::::War\n8::Title\n"
+    rows, rejects = formats.read_items(spark, write(tmp_path, "colons", text))
+    assert {tuple(r) for r in rows.collect()} == {(2, ":Lead", "War"), (3, "Title: ", "War"), (5, "", "War"), (6, "Title", "a:b")}
+    assert {r.line[0] for r in rejects.collect()} == set("1478")
+
+
 def test_raters_pad_short_rows(spark, tmp_path):
     text = "1:F:24:12:01234\n2: M:xx:3: 12345\n3:f\n4::::\n"
     got = {r.user_id: tuple(r) for r in formats.read_delimited(spark, write(tmp_path, "ra", text)).collect()}
