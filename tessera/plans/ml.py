@@ -211,13 +211,12 @@ def tune_rating_model_job(
     state = state_dir or run_dir(spark, "als_tuning")
     side = F.pmod(F.pmod("user_id", F.lit(10007)) * 7919 + F.pmod("movie_id", F.lit(10007)) * 104729 + 11, F.lit(10007)) % 100
     valid = _valid(spark, data_dir).withColumn("is_train", side < 60)
-    errors = None
-    for reg in regs:
-        users, movies = als.fit_als(spark, valid.where("is_train"), f"{state}/reg={reg}", RANK, iterations, reg, init="modular")
-        scored = als.score_pairs(valid.where("not is_train"), users, movies, keep=("rating",)).where("prediction is not null")
-        error = scored.agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"))
-        error = error.select(F.lit(float(reg)).alias("reg"), "n_test", "rmse")
-        errors = error if errors is None else errors.unionByName(error)
+    users, movies = als.fit_als(spark, valid.where("is_train"), state, RANK, iterations, regs, init="modular")
+    known = als.score_pairs(valid.where("not is_train"), users, movies, keep=("rating",)).where("prediction is not null")
+    part = lambda factors, i: F.slice(factors, i * RANK + 1, RANK)
+    errors = [F.pow(F.col("rating") - dot(part("user_factors", i), part("movie_factors", i)), 2) for i in range(len(regs))]
+    sums = known.agg(F.count(F.lit(1)).alias("n_test"), *[F.sqrt(F.avg(e)).alias(f"e{i}") for i, e in enumerate(errors)])
+    errors = sums.select("n_test", F.inline(F.array(*[F.struct(F.lit(float(reg)).alias("reg"), F.col(f"e{i}").alias("rmse")) for i, reg in enumerate(regs)])))
     # One row per weight, so the rows fit in one array.
     row = F.struct("rmse", "reg", "n_test")
     ranked = errors.agg(F.collect_list(row).alias("rows"), F.min(F.when(F.col("rmse").isNotNull(), F.struct("rmse", "reg"))).alias("least"))

@@ -61,6 +61,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpoint_placed(df: DataFrame) -> DataFrame:
+    """``df`` as a checkpoint whose partitioning later joins and groups know, so they leave its rows where they are.
+
+    Adaptive execution hides the partitioning of the plans that it runs, so it is off while this one runs.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back from it.
 
