@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import dot, modular_factor
 from tessera.operators import als, classify as c, cluster as k
-from tessera.operators.ratings import latest_key, valid_ratings
-from tessera.session import run_dir
+from tessera.operators.ratings import latest_events, latest_key, valid_ratings
+from tessera.operators.recommend import best_movies
+from tessera.operators.similar import similar_movies
+from tessera.session import run_dir, write_table
 from tessera.sources.tables import load
 
 RANK = 5
@@ -225,6 +229,53 @@ def tune_rating_model_job(
     )
 
 
+def recommend_movies_job(spark: SparkSession, data_dir: str, n: int = 10, iterations: int = 10, reg: float = 1.0, state_dir: str | None = None) -> DataFrame:
+    """The ``n`` unseen movies with the highest predicted stars for every rater: ``user_id, rank, movie_id, prediction``.
+
+    Movies come from the catalogue and need a valid rating from someone; any row of a rater and a movie, valid or not, rules it
+    out for that rater. Predictions are neither clipped nor rounded.
+    """
+    state = state_dir or run_dir(spark, "als_recommend")
+    users, movies = als.fit_als(spark, _valid(spark, data_dir), state, RANK, iterations, reg, init="modular")
+    listed = movies.join(load(spark, data_dir, "movies").select("movie_id"), "movie_id", "left_semi")
+    return best_movies(users, listed, load(spark, data_dir, "movie_ratings").select("user_id", "movie_id"), n)
+
+
+def recommendation_evaluation_job(
+    spark: SparkSession, data_dir: str, n: int = 10, cutoff: str = "2019-01-01", iterations: int = 10, reg: float = 1.0, state_dir: str | None = None
+) -> DataFrame:
+    """How many movies that raters liked after ``cutoff`` (UTC) would have been recommended before it: ``method, n_users, n_hits, recall``.
+
+    ``model`` ranks by the rating model of the earlier ratings, ``popular`` by their number. A rater counts who has earlier
+    ratings and later gave 4 or 5 stars to a movie that others had rated, but not they themselves.
+    """
+    state = state_dir or run_dir(spark, "als_evaluation")
+    rows = valid_ratings(load(spark, data_dir, "movie_ratings")).where("rated_at is not null")
+    early = F.col("rated_at") < F.unix_timestamp(F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00")))
+    train = rows.where(early).select("user_id", "movie_id", "rating")
+    users, movies = als.fit_als(spark, train, state, RANK, iterations, reg, init="modular")
+    liked = rows.where(~early & (F.col("rating") >= 4)).select("user_id", "movie_id").distinct()
+    liked = liked.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi").join(train, ["user_id", "movie_id"], "left_anti")
+    liked = write_table(liked, f"{state}/liked-{uuid.uuid4().hex[:12]}")
+    counted = liked.select("user_id").distinct()
+    counts = train.groupBy("movie_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("factors"))
+    seen = train.join(counted, "user_id", "left_semi").select("user_id", "movie_id")
+    asked = {"model": (users.join(counted, "user_id", "left_semi"), movies), "popular": (counted.select("user_id", F.array(F.lit(1.0)).alias("factors")), counts)}
+    none = F.lit(0).cast("bigint")
+    sizes = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("n"), none).alias("n_liked"))
+    found = sizes.select(F.explode(F.array(*map(F.lit, asked))).alias("method"), "n_users", none.alias("n_hits"), "n_liked")
+    for method, (who, what) in asked.items():
+        hits = best_movies(who, what, seen, n).join(liked, ["user_id", "movie_id"], "left_semi").agg(F.count(F.lit(1)).alias("n_hits"))
+        found = found.unionByName(hits.select(F.lit(method).alias("method"), none.alias("n_users"), "n_hits", none.alias("n_liked")))
+    total = found.groupBy("method").agg(*[F.sum(c).alias(c) for c in ("n_users", "n_hits", "n_liked")])
+    return total.select("method", "n_users", "n_hits", F.when(F.col("n_liked") > 0, F.col("n_hits") / F.col("n_liked")).alias("recall"))
+
+
+def similar_movies_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every rated movie the ``n`` movies that the same raters rate most alike: ``movie_id, rank, similar_id, similarity``."""
+    return similar_movies(latest_events(load(spark, data_dir, "movie_ratings")), n)
+
+
 def score_rating_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct valid (rater, movie) pair with the probe factors of known ids."""
     users = load(spark, data_dir, "raters").select("user_id").distinct().select("user_id", user_probe_factors().alias("factors"))

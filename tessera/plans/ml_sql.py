@@ -88,3 +88,18 @@ WITH v AS (
 )
 SELECT user_id, count(*) AS n_ratings, sum(res * res) AS sse, sqrt(sum(res * res) / count(*)) AS rmse
 FROM e GROUP BY 1"""
+
+SIMILAR_MOVIES_SQL = """
+WITH cur AS (
+  SELECT user_id, movie_id, arg_max(rating, rated_at * 8 + rating) AS r FROM movie_ratings
+  WHERE rating BETWEEN 1 AND 5 AND rated_at IS NOT NULL GROUP BY user_id, movie_id
+), sq AS (SELECT movie_id, sum(r * r)::HUGEINT AS q FROM cur GROUP BY movie_id),
+dots AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, sum(a.r * b.r)::HUGEINT AS d FROM cur a JOIN cur b
+  ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+), ranked AS (
+  SELECT d.movie_id, similar_id, d, x.q AS qa, y.q AS qb, row_number() OVER (
+    PARTITION BY d.movie_id ORDER BY d * d * 10000000000000000 // y.q DESC, similar_id) AS rank
+  FROM dots d JOIN sq x ON x.movie_id = d.movie_id JOIN sq y ON y.movie_id = similar_id
+)
+SELECT movie_id, rank, similar_id, d / (sqrt(qa) * sqrt(qb)) AS similarity FROM ranked WHERE rank <= 10"""
