@@ -1,7 +1,7 @@
 """Prepare a corpus for training: from the raw ``documents`` table to token ids, stage by stage.
 
 Every stage takes the documents that the one before kept, and its result is written as Parquet and read
-again, so a lost executor costs the work of one stage at most.
+again, so a lost executor costs the work of one stage at most. An empty table stays empty through all of them.
 """
 
 from __future__ import annotations
@@ -18,36 +18,35 @@ from tessera.llm.mixing import emit_copies, mix_sources
 from tessera.session import run_dir, write_table
 from tessera.sources.tables import table_path
 
-#: A document whose best language has a lower mean probability is in no known language.
-LEAST_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones teach; texts without a letter go.
+    """Documents in one of the languages that the labelled ones teach; null texts and texts without a letter go.
 
-    Without any labelled document nothing can be recognized and nothing stays.
+    A text that scores lower than held-out labelled documents do is in no known language. Without any labelled document
+    nothing can be recognized and nothing stays.
     """
-    labelled = label_languages(docs, learn_languages(docs))
-    return labelled.where((labelled["language.lang_pred"] != UNKNOWN) & (labelled["language.score"] >= LEAST_SCORE)).select(*docs.columns)
+    model = learn_languages(docs)
+    labelled = label_languages(docs, model)
+    return labelled.where((labelled["language.lang_pred"] != UNKNOWN) & (labelled["language.score"] >= model.least)).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text, the one with the largest id; letter case A to Z doesn't count."""
+    """One document of each text, the one with the largest id; letter case A to Z doesn't count and null is an empty text."""
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by 0.8 or more."""
+    """One document of each group whose five-word shingles overlap by 0.8 or more; null texts and texts without words stay."""
     return keep_one(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents repeated or thinned so that every source has its target share of words."""
+    """The documents repeated or thinned so that every source has its target share of words; a null source is one of them."""
     return emit_copies(mix_sources(docs))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids, by the byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
+    """The documents with their token ids, by the byte-level vocabulary in the folder ``TOKENIZER_DIR``; a null text has none."""
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.wordhash import range_hashes
@@ -21,7 +21,7 @@ from tessera.llm.wordhash import range_hashes
 UNKNOWN = "und"
 TABLE_BITS = 18
 #: Text that is labelled at once, in characters; longer texts are labelled in stretches of this size.
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:] = True
 _ANY_LETTER = re.compile(r"[^\W\d_]")
@@ -112,10 +112,15 @@ def marginals(scores: np.ndarray, new: np.ndarray, links: np.ndarray) -> tuple[n
 
 
 class LanguageModel:
-    """Feature weights, transition scores and label names."""
+    """Feature weights, transition scores and label names.
 
-    def __init__(self, labels: list[str], weights: np.ndarray, links: np.ndarray) -> None:
-        self.labels, self.weights, self.links = labels, weights, links
+    ``known`` marks the letter trigrams that the sample held, and ``least`` is the score below which a text is in none of
+    the languages.
+    """
+
+    def __init__(self, labels: list[str], weights: np.ndarray, links: np.ndarray, known: np.ndarray | None = None) -> None:
+        self.labels, self.weights, self.links, self.least = labels, weights, links, 0.0
+        self.known = np.ones(len(weights), np.float32) if known is None else known
 
     @classmethod
     def fit(cls, texts: list[str], langs: list[str], passes: int = 12, rate: float = 0.5, span: int = 40, seed: int = 5) -> LanguageModel:
@@ -160,7 +165,7 @@ class LanguageModel:
             slope = pairs - seen
             past_links += slope**2
             links -= rate * slope / np.sqrt(past_links)
-        return cls(labels, weights, links)
+        return cls(labels, weights, links, (np.bincount(words.letters, minlength=1 << TABLE_BITS) > 0).astype(np.float32))
 
     def word_labels(self, text: str) -> list[str]:
         """The most probable label of every word of one text."""
@@ -171,9 +176,13 @@ class LanguageModel:
         return [self.labels[i] for i in marginals(words.scores(self.weights), new, self.links)[0].argmax(1)]
 
     def label(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
-        """The label and its mean probability for every text; ``und`` and 0 without a letter."""
+        """The label and its score for every text; ``und`` and 0 without a letter.
+
+        The score is the label's mean probability times the share of letter trigrams that the sample held. Probabilities alone
+        say little about a text in a language that was not learned, since they always sum to one.
+        """
         total = np.zeros((len(texts), len(self.labels)))
-        count = np.zeros(len(texts))
+        count, letters, known = np.zeros((3, len(texts)))
 
         def add(parts: list[str], owners: list[int]) -> None:
             words = Words(parts)
@@ -184,6 +193,9 @@ class LanguageModel:
                 at = np.array(owners)[words.text[firsts]]
                 np.add.at(total, at, np.add.reduceat(chance, firsts, axis=0))
                 np.add.at(count, at, np.diff(np.append(firsts, len(new))))
+                ends = np.append(words.first[firsts], len(words.letters))
+                np.add.at(letters, at, np.diff(ends))
+                np.add.at(known, at, np.add.reduceat(self.known[words.letters], ends[:-1]))
 
         parts, owners, size = [], [], 0
         for i, text in enumerate(texts):
@@ -196,23 +208,29 @@ class LanguageModel:
                     parts, owners, size = [], [], 0
         if parts:
             add(parts, owners)
-        for text, sums, n in zip(texts, total, count):
+        for text, sums, n, share in zip(texts, total, count, known / np.maximum(letters, 1)):
             if not n or not _ANY_LETTER.search(text):
                 yield UNKNOWN, 0.0
             else:
-                yield self.labels[int(sums.argmax())], float(min(1.0, sums.max() / n))
+                yield self.labels[int(sums.argmax())], float(min(1.0, sums.max() / n * share))
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 250, seed: int = 3) -> LanguageModel:
-    """A model from about ``per_language`` whole texts of each language.
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 250) -> LanguageModel:
+    """A model from at most ``per_language`` different whole texts of each language, those with the lowest hashes.
 
-    The sample is the only part of the rows that reaches the driver, with one count per language. Rows without text or language are left out.
+    The sample is the only part of the rows that reaches the driver. Rows without text or language are left out. A fifth of the
+    sample is kept from the fit: four fifths of the lowest score that a right label got there become the model's ``least``.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("_share"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
-    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("text", "lang").toPandas().sort_values(["lang", "text"])
-    return LanguageModel.fit(sample["text"].tolist(), sample["lang"].tolist())
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")).dropna()
+    lowest = Window.partitionBy("lang").orderBy("hash")
+    drawn = rows.groupBy("lang", "hash").agg().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= per_language)
+    sample = rows.join(drawn, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas().sort_values(["lang", "place"])
+    apart = (sample["place"] % 5 == 0).to_numpy()
+    model = LanguageModel.fit(sample["text"][~apart].tolist(), sample["lang"][~apart].tolist())
+    if model.labels:
+        scores = [score for (label, score), lang in zip(model.label(sample["text"][apart].tolist()), sample["lang"][apart]) if label == lang]
+        model.least = 0.8 * min(scores, default=0.0)
+    return model
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -19,19 +19,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-class _Powers:
-    """Powers of the polynomial's base and of its inverse, extended when a longer text comes."""
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
+    return out
 
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
 
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        while len(cls.up) < n:
-            size = len(cls.up)
-            cls.up = np.concatenate([cls.up, cls.up * np.uint64(pow(_BASE, size, 1 << 64))])
-            cls.down = np.concatenate([cls.down, cls.down * np.uint64(pow(_INVERSE, size, 1 << 64))])
-        return cls.up, cls.down
+#: Powers of the polynomial's base and of its inverse that each process keeps; longer texts compute their own.
+_KEPT = 1 << 17
+_UP, _DOWN = _powers(_BASE, _KEPT), _powers(_INVERSE, _KEPT)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -43,7 +40,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges ``data[start:end]``; equal ranges have equal hashes."""
-    up, down = _Powers.upto(len(data) + 1)
+    n = len(data) + 1
+    up, down = (_UP, _DOWN) if n <= _KEPT else (_powers(_BASE, n), _powers(_INVERSE, n))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
