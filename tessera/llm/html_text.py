@@ -34,12 +34,12 @@ BLOCKS = frozenset(
 )
 #: Elements that never have content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id and role attributes that mark furniture.
-MARKED = re.compile(
-    r"""(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation
-    |newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|contentinfo|complementary|search)(?:$|[\s_-])""",
-    re.I | re.X,
-)
+#: Words in class, id and role attributes that mark furniture wherever they stand.
+ALWAYS = r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|newsletter|popup|promo\w*|share|sharing|sidebar|social|sponsor\w*|subscribe"
+#: Words that mark furniture outside the main text; within it only as a whole name, since parts of an article bear them too.
+OUTSIDE = "banner|footer|header|masthead|menu|modal|nav|navbar|navigation|notice|related|toolbar|widget|contentinfo|complementary|search"
+MARKED = re.compile(rf"(?:^|[\s_-])(?:{ALWAYS}|{OUTSIDE})(?:$|[\s_-])", re.I)
+MARKED_INSIDE = re.compile(rf"(?:^|[\s_-])(?:{ALWAYS})(?:$|[\s_-])|(?:^|\s)(?!header)(?:{OUTSIDE})(?:$|\s)", re.I)
 ATTRIBUTES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 PARTS = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>
@@ -56,7 +56,8 @@ def _is_furniture(tag: str, rest: str, inside_main: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and MARKED.search(value):
+        marked = MARKED_INSIDE if inside_main else MARKED
+        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and marked.search(value):
             return True
     return False
 
@@ -117,24 +118,37 @@ def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
     return blocks
 
 
-def _decide(text: str, links: float, kind: bool | None) -> bool | None:
+def _size(text: str) -> int:
+    """Length in words; scripts without blanks between words count twelve characters as one."""
+    return max(len(text.split()), len(text) // 12)
+
+
+def _density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _decide(text: str, links: float, kind: bool | None, dense: bool) -> bool | None:
     """First pass: True for main text, False for furniture, None for a short block that stays open."""
     if kind is None:
         return False
-    words = text.lower().split()
-    if links > 0.5:
-        return None if kind and len(words) > 3 else False
     if kind:
-        return True if len(words) >= 5 else None
-    if len(words) < 10:
+        return True if _size(text) >= 5 and links <= 0.5 else None
+    if links > 0.5:
+        return False
+    if _size(text) < 10:
         return None
-    return sum(w in STOP_WORDS for w in words) >= 0.08 * len(words) and "©" not in text
+    return "©" not in text and (not dense or _density(text) >= 0.08)
 
 
 def main_text(page: str | None) -> str:
-    """The main text of one page, its blocks joined by spaces; empty for null or a page without any."""
+    """The main text of one page, its blocks joined by spaces; empty for null or a page without any.
+
+    Stop words count only on pages whose unlinked text as a whole has them; in other languages length and links decide.
+    """
     blocks = text_blocks(page or "")
-    labels = [_decide(text, links, kind) for text, links, _, kind in blocks]
+    dense = _density(" ".join(text for text, links, _, kind in blocks if links <= 0.5 and kind is not None)) >= 0.08
+    labels = [_decide(text, links, kind, dense) for text, links, _, kind in blocks]
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
