@@ -189,7 +189,8 @@ def link_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, orders:
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    sampled = sampled_sets(texts, words, min(1.0, 1.5 * (1 - threshold))).checkpoint()
+    # The sample must show more unshared shingles than a linked set may have; a fifth of them is needed to tell at high thresholds.
+    sampled = sampled_sets(texts, words, min(1.0, max(0.2, 1.5 * (1 - threshold)))).checkpoint()
     nodes = sampled.where("n_shingles > 0").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
 
     # Copies repeat their node's shingles; the partial aggregates merge them before the shuffle.

@@ -91,4 +91,6 @@ def near_duplicates_job(spark: SparkSession, data_dir: str, words: int = 3, thre
 def repeated_text_job(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
     """What is left of every document without the long strings that occur more than once."""
     cut = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), length)
-    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+    return cut.select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256", (F.col("repeats.n_bytes") - F.col("repeats.n_removed")).alias("n_kept")
+    )
