@@ -14,9 +14,12 @@ from tessera.llm.jaccard_join import link_texts
 from tessera.llm.language_id import label_languages, learn_languages
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.mixing import mix_sources
+from tessera.llm.quality_model import learn_quality, score_quality
 from tessera.llm.quality_rules import clean_lines
 from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.sharding import shuffle_into_shards
+from tessera.llm.token_links import link_tokens
+from tessera.llm.whitening import whiten
 from tessera.sources.tables import table_path
 
 
@@ -94,3 +97,32 @@ def repeated_text_job(spark: SparkSession, data_dir: str, length: int = 400) ->
     return cut.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256", (F.col("repeats.n_bytes") - F.col("repeats.n_removed")).alias("n_kept")
     )
+
+
+def token_links_job(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are in the corpus."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return link_tokens(documents(spark, data_dir).select("doc_id", "text"), *files)
+
+
+def quality_score_job(spark: SparkSession, data_dir: str, sample: int = 20_000, least: float = 0.3) -> DataFrame:
+    """The quality score of every document, learned from at most ``sample`` labelled ones; a fifth of the ids is held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality").where(~held_out & F.col("quality").isNotNull())
+    # The sample of labels has a fixed size, so every task can look its documents up in it.
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
+    model = learn_quality(docs.join(F.broadcast(drawn), "doc_id"), sample=sample)
+    scored = score_quality(docs, model).select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def whitening_job(spark: SparkSession, data_dir: str, count: int = 16) -> DataFrame:
+    """Every usable embedding along the main components of all, each scaled to variance one."""
+    white = whiten(spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding"), count=count)
+    parts = white.select("vec_id", "white", F.posexplode("white.whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "white.n", F.col("white.deviation").cast("bigint").alias("deviation"), "whitened",
+        F.get("white.explained", F.col("at")).alias("explained"), "white.identity_error",
+    )
