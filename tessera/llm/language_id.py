@@ -223,8 +223,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")).dropna()
     lowest = Window.partitionBy("lang").orderBy("hash")
-    drawn = rows.groupBy("lang", "hash").agg().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= per_language)
-    sample = rows.join(drawn, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas().sort_values(["lang", "place"])
+    drawn = rows.select("lang", "hash").distinct().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= per_language)
+    sample = rows.join(F.broadcast(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas().sort_values(["lang", "place"])
     apart = (sample["place"] % 5 == 0).to_numpy()
     model = LanguageModel.fit(sample["text"][~apart].tolist(), sample["lang"][~apart].tolist())
     if model.labels:
