@@ -15,6 +15,7 @@ from tessera.llm.exact_dedup import drop_copies
 from tessera.llm.jaccard_join import keep_one
 from tessera.llm.language_id import UNKNOWN, label_languages, learn_languages
 from tessera.llm.mixing import emit_copies, mix_sources
+from tessera.llm.texts import small_batches
 from tessera.session import run_dir, write_table
 from tessera.sources.tables import table_path
 
@@ -25,6 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A text that scores lower than held-out labelled documents do is in no known language. Without any labelled document
     nothing can be recognized and nothing stays.
     """
+    small_batches(spark)
     model = learn_languages(docs)
     labelled = label_languages(docs, model)
     return labelled.where((labelled["language.lang_pred"] != UNKNOWN) & (labelled["language.score"] >= model.least)).select(*docs.columns)
@@ -32,11 +34,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id; letter case A to Z doesn't count and null is an empty text."""
+    small_batches(spark)
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 0.8 or more; null texts and texts without words stay."""
+    small_batches(spark)
     return keep_one(docs)
 
 
@@ -47,6 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, by the byte-level vocabulary in the folder ``TOKENIZER_DIR``; a null text has none."""
+    small_batches(spark)
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -136,7 +136,7 @@ def text_digest(content: pd.Series) -> pd.Series:
     return content.map(lambda x: hashlib.sha256((x or b"").lower()).digest())
 
 
-def text_owners(docs: DataFrame, id_col: str = "doc_id", text: str = "text", trie_bytes: int = 48 << 20) -> DataFrame:
+def text_owners(docs: DataFrame, id_col: str = "doc_id", text: str = "text", trie_bytes: int = 16 << 20) -> DataFrame:
     """One row per distinct text: ``sha`` (of the text with A to Z in lower case), ``keep_id`` and ``n`` rows.
 
     ``keep_id`` is the largest id among the text's rows, null when all are null.

@@ -6,7 +6,7 @@ return. Null text has no words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -30,3 +30,12 @@ def chars_outside(text: Column, characters: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """``text`` with the letters A to Z in lower case and all else as it is; null becomes empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in batches of at most 4 MB; 10,000 long texts at once fill a worker's memory.
+
+    Both sides of the transfer keep the memory that their largest batch took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
