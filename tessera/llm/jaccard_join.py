@@ -190,11 +190,13 @@ def link_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, orders:
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     # The sample must show more unshared shingles than a linked set may have; a fifth of them is needed to tell at high thresholds.
-    sampled = sampled_sets(texts, words, min(1.0, max(0.2, 1.5 * (1 - threshold)))).checkpoint()
+    part = min(1.0, max(0.2, 1.5 * (1 - threshold)))
+    # Hashing the texts again for the sample takes less than keeping its shingles on disk.
+    sampled = sampled_sets(texts, words, 0.0).drop("shingles").checkpoint()
     nodes = sampled.where("n_shingles > 0").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
 
     # Copies repeat their node's shingles; the partial aggregates merge them before the shuffle.
-    holders = sampled.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    holders = sampled_sets(texts, words, part).select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     alone = holders.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     size = sampled.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     chance = F.coalesce("alone", F.lit(0)) <= (1 - threshold) * F.col("n_shingles") + 1e-9
