@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import rating_history as history
 from tessera.operators import ratings as r
 from tessera.session import complete_children, run_dir, write_lines, write_table
 from tessera.sources.tables import load
@@ -180,3 +181,23 @@ def rater_genre_affinity_job(spark, data_dir) -> DataFrame:
     """Per rater and genre: valid ratings and mean stars."""
     movies, ratings = _t(spark, data_dir, "movies", "movie_ratings")
     return r.rater_genre_affinity(movies, ratings)
+
+
+def ratings_against_average_job(spark, data_dir) -> DataFrame:
+    """Every valid rating beside the number and average of its movie's earlier ones."""
+    (ratings,) = _t(spark, data_dir, "movie_ratings")
+    return history.ratings_against_average(ratings)
+
+
+PERIODS = (("2016-01", "2016-12"), ("2017-11", "2018-02"), ("2019-06", "2019-06"), ("2016-01", "2019-12"))
+
+
+def movie_audience_by_period_job(spark, data_dir, periods=PERIODS, summary_dir: str | None = None) -> DataFrame:
+    """About how many different raters every movie had in each period.
+
+    The monthly summary is written to ``summary_dir``, which must be new; ``history.audience_by_period`` answers later questions
+    from it without the ratings.
+    """
+    (ratings,) = _t(spark, data_dir, "movie_ratings")
+    audiences = write_table(history.monthly_audiences(ratings), summary_dir or run_dir(spark, "monthly_audiences"))
+    return history.audience_by_period(audiences, periods)

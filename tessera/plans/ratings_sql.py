@@ -197,3 +197,8 @@ RATER_GENRE_AFFINITY_SQL = f"""
 WITH {GENRE_PAIRS_CTE}, {VALID_CTE}
 SELECT v.user_id, mg.genre, count(*) AS n_ratings, avg(v.rating) AS avg_rating
 FROM v JOIN mg USING (movie_id) GROUP BY 1, 2"""
+
+RATINGS_AGAINST_AVERAGE_SQL = """
+SELECT user_id, movie_id, rating, rated_at, count(*) OVER earlier AS n_before, avg(rating) OVER earlier AS avg_before
+FROM movie_ratings WHERE rating BETWEEN 1 AND 5 AND rated_at IS NOT NULL
+WINDOW earlier AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
