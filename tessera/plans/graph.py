@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions import birth_date_problem, half_up_text
 from tessera.operators import graph as g
 from tessera.operators import profiles as p
+from tessera.operators.reach import member_reach
+from tessera.operators.same_person import same_people
 from tessera.session import run_dir, write_lines, write_table
 from tessera.sources.tables import load
 
@@ -137,6 +139,16 @@ def member_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.influence(_sets(spark, data_dir))
 
 
+def member_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many others every member reaches within one, two and three friendship steps."""
+    return member_reach(_sets(spark, data_dir))
+
+
+def members_with_several_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who share their birth date and, but for a few characters, their name with another one."""
+    return same_people(load(spark, data_dir, "profiles"))
+
+
 def friend_degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of members per friend count."""
     return g.degree_distribution(_sets(spark, data_dir))
