@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import birth_date_problem, half_up_text
 from tessera.operators import graph as g
 from tessera.operators import profiles as p
+from tessera.operators.communities import communities
 from tessera.operators.reach import member_reach
 from tessera.operators.same_person import same_people
 from tessera.session import run_dir, write_lines, write_table
@@ -144,6 +145,12 @@ def member_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_reach(_sets(spark, data_dir))
 
 
+def friend_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every member: many friendships inside, few to the outside."""
+    sets = _sets(spark, data_dir)
+    return communities(g.friend_edges(sets), sets)
+
+
 def members_with_several_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members who share their birth date and, but for a few characters, their name with another one."""
     return same_people(load(spark, data_dir, "profiles"))
