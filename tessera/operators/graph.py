@@ -151,14 +151,17 @@ def mutual_friend_counts(sets: DataFrame) -> DataFrame:
     Two members who list each other are counted once. The ids of the shorter of both sets are looked up
     in the longer one, so an edge into a member with a huge list costs the length of the other list.
     Edges without overlap (or whose friend has no list) get 0.
+
+    The tables are joined by merging: estimates from the small compressed lists would have their many more
+    edges collected and broadcast.
     """
     shared_dir(sets.sparkSession)
     sets = sets.select("user_id", "friends").checkpoint()
-    edges = friend_edges(sets)
+    edges = friend_edges(sets).hint("merge")
     length = F.struct(F.size("friends").alias("n"), "user_id")
     own = sets.select("user_id", length.alias("own"), F.explode("friends").alias("friend_id"))
     listed = F.col("other").isNotNull()
-    sided = own.join(sets.select(F.col("user_id").alias("friend_id"), length.alias("other")), "friend_id", "left").select(
+    sided = own.join(sets.select(F.col("user_id").alias("friend_id"), length.alias("other")).hint("merge"), "friend_id", "left").select(
         "user_id",
         "friend_id",
         listed.alias("listed"),
@@ -172,7 +175,7 @@ def mutual_friend_counts(sets: DataFrame) -> DataFrame:
         .groupBy("short", "long")
         .agg(F.count(F.lit(1)).alias("mutual_count"))
     )
-    return sided.join(counts, ["short", "long"], "left").select(
+    return sided.join(counts.hint("merge"), ["short", "long"], "left").select(
         "user_id", "friend_id", F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count")
     )
 

@@ -69,3 +69,7 @@ def test_top_k_is_a_partial_sort(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     plan = final_plan(ratings.first_movies_per_genre_job(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_mutual_friend_counts_never_broadcast_edges(spark, sf001):
+    assert "BroadcastExchange" not in final_plan(graph.mutual_friend_counts_job(spark, sf001))
