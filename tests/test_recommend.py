@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.recommend import best_movies
+from tessera.operators.recommend import ITEMS, Wave, _cells, best_movies
 from tessera.operators.similar import exact_quotient, similar_movies
 from tessera.plans import ml, ml_sql
 from tessera.sources.tables import load
@@ -31,6 +31,20 @@ def test_best_movies_equal_all_products(spark, wave):
     assert sorted(map(tuple, got)) == sorted(ranked(users, movies, seen, 5))
 
 
+def test_search_skips_movies_in_other_directions(monkeypatch):
+    rng = np.random.default_rng(5)
+    corners = np.array([[x, y, z] for x in (-3, 3) for y in (-3, 3) for z in (-3, 3)], float)
+    vectors = np.repeat(corners, ITEMS, axis=0) + rng.normal(size=(8 * ITEMS, 3)) * 0.1
+    vectors *= 5 / np.linalg.norm(vectors, axis=1)[:, None]  # equally long, so length rules nothing out
+    order, taken, take = _cells(vectors), [], Wave._take
+    monkeypatch.setattr(Wave, "_take", lambda self, cell, who, *rest: (taken.append(len(who)), take(self, cell, who, *rest))[1])
+    users = np.repeat(corners, 4, axis=0) + rng.normal(size=(32, 3)) * 0.1
+    best, ids = np.full((32, 5), -np.inf), np.full((32, 5), np.iinfo(np.int64).max)
+    best, ids, _ = Wave(order.tobytes(), vectors[order].tobytes(), 0.0).improve(users, [np.array([], int)] * 32, best, ids)
+    assert sum(taken) == 32
+    assert (ids == np.argsort(-(users @ vectors.T), axis=1)[:, :5]).all()
+
+
 def test_recommended_movies_are_the_best_unseen_ones(spark, sf001, tmp_path):
     got = ml.recommend_movies_job(spark, sf001, iterations=3, state_dir=str(tmp_path)).collect()
     users, movies = ml.als.fit_als(spark, ml._valid(spark, sf001), str(tmp_path), iterations=3, init="modular")
