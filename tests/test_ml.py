@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.functions import dot
-from tessera.operators import als, classify as c, cluster as k
+from tessera.operators import als, classify as c, cluster as k, rating_blocks
 from tessera.plans import ml, ml_sql
 from tessera.sources.tables import load
 from tests.compare import assert_same_rows
@@ -269,3 +269,29 @@ def test_tuning_picks_the_lowest_held_out_error(spark, sf001, tmp_path):
         want[reg] = np.sqrt(np.mean(errors))
         assert got[reg].n_test == len(errors) and np.isclose(got[reg].rmse, want[reg], rtol=1e-7)
     assert [reg for reg, r in got.items() if r.best] == [min(want, key=want.get)]
+
+
+def test_movies_are_sent_once_a_core_not_once_a_partition(spark):
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(400) for m in range(6)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _, needs = rating_blocks.pack_ratings(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"))
+        assert needs.count() <= 6 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_several_blocks_in_a_home_give_the_same_factors(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(m) * 10**10, float(r) / 2) for u, m, r in zip(rng.integers(0, 90, 900), rng.integers(-9, 30, 900), rng.integers(1, 11, 900))]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    start = ratings.select("movie_id").distinct().select("movie_id", F.array(F.lit(0.5), F.col("movie_id") / 1e11, F.lit(1.0), F.lit(0.2)).alias("factors"))
+    found = []
+    for size in (20, 1 << 20):
+        monkeypatch.setattr(rating_blocks, "BLOCK_ENTRIES", size)
+        blocks, needs = rating_blocks.pack_ratings(ratings)
+        tables = [solve(blocks, needs, start, 2, [0.5, 2.0]).collect() for solve in (rating_blocks.solve_users, rating_blocks.next_movies)]
+        found.append((blocks.count(), [np.array([r.factors for r in sorted(t)]) for t in tables]))
+    (many, small), (few, large) = found
+    assert many > few and all(np.allclose(a, b, rtol=1e-9) for a, b in zip(small, large))
