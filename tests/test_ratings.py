@@ -138,3 +138,15 @@ def test_zip_pattern_must_match_the_whole_text(spark):
         "user_id bigint, gender string, age int, zip string",
     )
     assert [row.user_id for row in r.raters_in_demographic(df).collect()] == [1]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matrix_counts_deal_raters_into_bounded_partitions(spark, monkeypatch):
+    _, ratings, _ = tables(spark)
+    monkeypatch.setattr(r, "parts_for", lambda table: 7)
+    counts = r.rating_matrix_counts(ratings)
+    assert "7), REPARTITION_BY_NUM" in _plan(counts)
+    assert tuple(counts.first()) == (8, 8, 4, 5, 8)
