@@ -351,9 +351,12 @@ def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> D
     """HyperLogLog++ estimate of distinct raters per movie over valid rows, kept within [1, rows].
 
     A relative standard deviation of 2 percent keeps about 95 percent of estimates within 4
-    percent, with a 3 KB sketch per movie and task (1 percent would need 12 KB).
+    percent, with a 3 KB sketch per movie and task (1 percent would need 12 KB). Each movie's rows are dealt to
+    four places at most, so that a task holds the sketches of few movies.
     """
-    agg = valid_ratings(ratings).groupBy("movie_id").agg(
+    rows = valid_ratings(ratings).select("movie_id", "user_id")
+    rows = rows.repartition(parts_for(ratings), "movie_id", F.pmod(F.xxhash64("user_id"), F.lit(4)))
+    agg = rows.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("a"), F.count(F.lit(1)).alias("n")
     )
     return agg.select("movie_id", F.least(F.greatest(F.col("a"), F.lit(1)), F.col("n")).cast("bigint").alias("approx_raters"))

@@ -150,3 +150,11 @@ def test_matrix_counts_deal_raters_into_bounded_partitions(spark, monkeypatch):
     counts = r.rating_matrix_counts(ratings)
     assert "7), REPARTITION_BY_NUM" in _plan(counts)
     assert tuple(counts.first()) == (8, 8, 4, 5, 8)
+
+
+def test_distinct_raters_are_estimated_in_bounded_partitions(spark, monkeypatch):
+    _, ratings, _ = tables(spark)
+    monkeypatch.setattr(r, "parts_for", lambda table: 7)
+    raters = r.approx_distinct_raters_per_movie(ratings)
+    assert "7), REPARTITION_BY_NUM" in _plan(raters)
+    assert {tuple(row) for row in raters.collect()} == {(1, 2), (2, 3), (3, 1), (6, 1), (9, 1)}
