@@ -450,15 +450,13 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 def rater_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each rater's taste by genre over valid ratings: ``user_id, genre, n_ratings, avg_rating``.
 
-    Ratings shrink to one row per (rater, movie) before the join to the small genre table, and a
-    movie counts in each of its genres.
+    A movie counts in each of its genres. The rows of a rater are brought together once, in partitions of a bounded size.
     """
-    per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
+    genres = movies.select("movie_id", F.array_distinct(name_list("genres")).alias("genres"))
+    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating").join(genres, "movie_id").select("user_id", "rating", "genres")
     return (
-        per_pair.join(movie_genres(movies), "movie_id")
+        rows.repartition(parts_for(ratings), "user_id")
+        .select("user_id", "rating", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
-        .select("user_id", "genre", F.col("n_ratings").cast("bigint"), "avg_rating")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), (F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"))
     )

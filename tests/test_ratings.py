@@ -158,3 +158,11 @@ def test_distinct_raters_are_estimated_in_bounded_partitions(spark, monkeypatch)
     raters = r.approx_distinct_raters_per_movie(ratings)
     assert "7), REPARTITION_BY_NUM" in _plan(raters)
     assert {tuple(row) for row in raters.collect()} == {(1, 2), (2, 3), (3, 1), (6, 1), (9, 1)}
+
+
+def test_genre_affinity_deals_raters_into_bounded_partitions(spark, monkeypatch):
+    movies, ratings, _ = tables(spark)
+    monkeypatch.setattr(r, "parts_for", lambda table: 7)
+    taste = r.rater_genre_affinity(movies, ratings)
+    assert "7), REPARTITION_BY_NUM" in _plan(taste)
+    assert {tuple(row) for row in taste.where("user_id = 1").collect()} == {(1, "Action", 3, 4 / 3), (1, "War", 3, 4 / 3), (1, "Drama", 1, 1.0)}
