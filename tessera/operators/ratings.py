@@ -268,14 +268,12 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
 def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
     """Validation counts over the raw ratings, one ``metric, n`` row per check.
 
-    The ratings are read and shuffled once, by (rater, movie): equal rows and the stars of a pair then lie
-    together. Unknown ids are looked up for one row per pair and one row per movie.
+    The ratings are dealt by rater into partitions of a bounded size: equal rows and the stars of a pair then lie
+    together, and unknown raters are looked up once each. Unknown movies come from the number of rows per movie.
     """
-    known_users = raters.select("user_id").distinct().withColumn("_user_known", F.lit(True))
-    known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
     n = F.col("n")
     pairs = (
-        ratings.repartition("user_id", "movie_id")
+        ratings.repartition(parts_for(ratings), "user_id")
         .groupBy("user_id", "movie_id", "rating", "rated_at")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("user_id", "movie_id")
@@ -289,16 +287,17 @@ def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFra
         )
     )
     counted = ["rows", "repeated_rows", "rating_null", "rating_out_of_range", "rated_at_null", "rerated_pairs"]
-    by_movie = (
-        pairs.join(known_users, "user_id", "left")
-        .withColumn("unknown_user", F.when(F.col("_user_known").isNull(), F.col("rows")))
-        .groupBy("movie_id")
-        .agg(*[F.sum(c).alias(c) for c in [*counted, "unknown_user"]])
-        .join(known_movies, "movie_id", "left")
-        .withColumn("unknown_movie", F.when(F.col("_movie_known").isNull(), F.col("rows")))
-    )
+    by_user = pairs.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in counted])
+    by_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rows"))
+    by_user = by_user.join(raters.select("user_id").distinct().withColumn("known", F.lit(True)), "user_id", "left")
+    by_movie = by_movie.join(movies.select("movie_id").distinct(), "movie_id", "left_anti")
+
+    def total(c) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    unknown_user = total(F.when(F.col("known").isNull(), F.col("rows"))).alias("unknown_user")
+    totals = by_user.agg(*[total(c).alias(c) for c in counted], unknown_user).crossJoin(by_movie.agg(total("rows").alias("unknown_movie")))
     metrics = [*counted, "unknown_user", "unknown_movie"]
-    totals = by_movie.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in metrics])
     return totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("n")) for c in metrics])).alias("m")).select("m.*")
 
 

@@ -166,3 +166,12 @@ def test_genre_affinity_deals_raters_into_bounded_partitions(spark, monkeypatch)
     taste = r.rater_genre_affinity(movies, ratings)
     assert "7), REPARTITION_BY_NUM" in _plan(taste)
     assert {tuple(row) for row in taste.where("user_id = 1").collect()} == {(1, "Action", 3, 4 / 3), (1, "War", 3, 4 / 3), (1, "Drama", 1, 1.0)}
+
+
+def test_quality_report_deals_raters_into_bounded_partitions(spark, monkeypatch):
+    movies, ratings, raters = tables(spark)
+    monkeypatch.setattr(r, "parts_for", lambda table: 7)
+    report = r.rating_quality_report(ratings.union(ratings.limit(1)), raters.where("user_id != 4"), movies)
+    assert "7), REPARTITION_BY_NUM" in _plan(report)
+    found = {row.metric: row.n for row in report.collect() if row.n}
+    assert found == {"rows": 9, "repeated_rows": 1, "unknown_user": 1, "unknown_movie": 1}
