@@ -167,19 +167,17 @@ def genre_average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def demographic_genre_ratings(movies: DataFrame, ratings: DataFrame, raters: DataFrame) -> DataFrame:
-    """``gender, age, genre, n_ratings, avg_rating``; gender trimmed and upper-cased, nulls grouped."""
+    """``gender, age, genre, n_ratings, avg_rating``; gender trimmed and upper-cased, nulls grouped.
+
+    Only the few (gender, age, genre) groups are held in memory, not one for every movie and audience.
+    """
     who = raters.select("user_id", F.upper(F.trim("gender")).alias("gender"), F.col("age").cast("int").alias("age"))
-    per = (
-        valid_ratings(ratings)
-        .select("user_id", "movie_id", "rating")
-        .join(who, "user_id")
-        .groupBy("movie_id", "gender", "age")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    )
+    genres = movies.select("movie_id", F.array_distinct(name_list("genres")).alias("genres"))
+    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating").join(who, "user_id").join(genres, "movie_id")
     return (
-        per.join(movie_genres(movies), "movie_id")
+        rows.select("gender", "age", "rating", F.explode("genres").alias("genre"))
         .groupBy("gender", "age", "genre")
-        .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), (F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"))
     )
 
 

@@ -175,3 +175,10 @@ def test_quality_report_deals_raters_into_bounded_partitions(spark, monkeypatch)
     assert "7), REPARTITION_BY_NUM" in _plan(report)
     found = {row.metric: row.n for row in report.collect() if row.n}
     assert found == {"rows": 9, "repeated_rows": 1, "unknown_user": 1, "unknown_movie": 1}
+
+
+def test_demographic_ratings_hold_no_group_per_movie(spark):
+    movies, ratings, raters = tables(spark)
+    found = r.demographic_genre_ratings(movies, ratings, raters)
+    assert "Aggregate(keys=[movie_id" not in _plan(found)
+    assert {tuple(row) for row in found.where("gender = 'M'").collect()} == {("M", 31, "Action", 1, 2.0), ("M", 31, "War", 1, 2.0)}
