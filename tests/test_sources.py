@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import ingest
 from tessera.sources import formats
+from tessera.sources.tables import load
 
 
 def write(tmp_path, name, text, encoding="utf-8"):
@@ -112,3 +113,8 @@ def test_labelled_rows(spark, tmp_path):
     assert [r.sample_id for r in rows.collect()] == [1]
     assert sorted(r.reason for r in rejects.collect()) == ["negative", "not_a_number", "not_a_number", "not_a_number"]
     assert rows.select(F.col("label")).first().label == 1
+
+
+def test_spread_tables_have_partitions_of_bounded_size(spark, tmp_path):
+    spark.range(400_000).coalesce(1).write.parquet(f"{tmp_path}/lists.parquet")
+    assert load(spark, str(tmp_path), "lists", spread=True).rdd.getNumPartitions() == 20
