@@ -213,7 +213,8 @@ def rating_matrix_counts(ratings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
     )
     rated = valid_ratings(ratings).select("movie_id").distinct().agg(F.count("movie_id").alias("n_movies"))
-    return counts.crossJoin(rated).select("n_rows", "n_valid", "n_users", "n_movies", "n_pairs")
+    both = counts.unionByName(rated, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ("n_rows", "n_valid", "n_users", "n_movies", "n_pairs")])
 
 
 def rater_activity(ratings: DataFrame) -> DataFrame:
