@@ -295,8 +295,11 @@ def rating_quality_report(ratings: DataFrame, raters: DataFrame, movies: DataFra
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
     unknown_user = total(F.when(F.col("known").isNull(), F.col("rows"))).alias("unknown_user")
-    totals = by_user.agg(*[total(c).alias(c) for c in counted], unknown_user).crossJoin(by_movie.agg(total("rows").alias("unknown_movie")))
     metrics = [*counted, "unknown_user", "unknown_movie"]
+    both = by_user.agg(*[total(c).alias(c) for c in counted], unknown_user).unionByName(
+        by_movie.agg(total("rows").alias("unknown_movie")), allowMissingColumns=True
+    )
+    totals = both.agg(*[F.max(c).alias(c) for c in metrics])
     return totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("n")) for c in metrics])).alias("m")).select("m.*")
 
 
