@@ -93,6 +93,17 @@ def test_daily_counts_drop_late_rows(spark, tmp_path):
     assert (d0 + 10, 1, 2) in got and (d0 + 20, 2, 1) in got
 
 
+def test_daily_counts_keep_their_state_on_disk(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    drop_file(src, "a", BATCHES[0])
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    st.run_daily_counts(spark, str(src), str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(name) == before
+
+
 def test_empty_folder_gives_empty_tables(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
