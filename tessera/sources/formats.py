@@ -81,13 +81,17 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> tuple[DataF
     1 to 5. Rejects carry ``field_count``, ``not_integer`` or ``rating_out_of_range``."""
     lines = read_lines(spark, path).select("value", _fields(sep).alias("f"))
     u, m, r, t = (whole_integer(F.get(F.col("f"), i)) for i in range(4))
-    r_int = r.try_cast("int")
+    # A filter on plain columns would parse every field again, several times; what comes out of an array is parsed once.
+    # Not by `inline`: for that Spark adds a filter on the array, which parses again.
+    parsed = F.array(F.struct(F.size("f").alias("n"), u.alias("user_id"), m.alias("movie_id"), r.try_cast("int").alias("rating"), t.alias("rated_at")))
+    parsed = lines.select("value", parsed.alias("parsed")).select("value", F.inline_outer("parsed"))
+    unread = F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("rating").isNull() | F.col("rated_at").isNull()
     reason = (
-        F.when(F.size("f") != 4, F.lit("field_count"))
-        .when(u.isNull() | m.isNull() | r_int.isNull() | t.isNull(), F.lit("not_integer"))
-        .when((r_int < 1) | (r_int > 5), F.lit("rating_out_of_range"))
+        F.when(F.col("n") != 4, F.lit("field_count"))
+        .when(unread, F.lit("not_integer"))
+        .when((F.col("rating") < 1) | (F.col("rating") > 5), F.lit("rating_out_of_range"))
     )
-    checked = lines.select("value", u.alias("user_id"), m.alias("movie_id"), r_int.alias("rating"), t.alias("rated_at"), reason.alias("reason"))
+    checked = parsed.withColumn("reason", reason)
     rows = checked.where(F.col("reason").isNull()).select(
         "user_id", "movie_id", "rating", "rated_at", F.timestamp_seconds("rated_at").alias("rated_ts")
     )

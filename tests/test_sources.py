@@ -57,6 +57,12 @@ def test_ratings(spark, tmp_path):
     assert sorted(r.reason for r in rejects.collect()) == ["field_count", "not_integer", "not_integer", "rating_out_of_range"]
 
 
+def test_rating_filters_do_not_parse_again(spark, tmp_path):
+    rows, _ = formats.read_ratings(spark, write(tmp_path, "r", "1::2::4::1000000000\n"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
 def test_strict_ingest_stops_at_a_bad_line(spark, tmp_path):
     # Made-up records, the second with a word for a number.
     good, bad = write(tmp_path, "good", "1::2::4::5\n"), write(tmp_path, "bad", "1::2::4::5\n1::2::four::5\n")
